@@ -238,11 +238,7 @@ def stream_reconcile(spark: SparkSession, d: str) -> DataFrame:
     return streams.read_loads(spark, out, RECONCILE_SCHEMA)
 
 
-RECONCILE_SCHEMA = schemas.StructType.fromDDL(
-    "seq bigint, fetched_at timestamp, currency string, feed_rate double, "
-    "stored_rate double, stored_at timestamp, age_seconds bigint, difference double, "
-    "rel_difference double"
-)
+RECONCILE_SCHEMA = schemas.RECONCILED
 
 
 # Store reads and versions.

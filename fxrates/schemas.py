@@ -75,3 +75,31 @@ TABLE_SCHEMAS = {
     "forecast_store": FORECAST,
     "watchlist": WATCHLIST,
 }
+
+
+def _fields(spec: str) -> StructType:
+    types = {
+        "string": StringType(), "double": DoubleType(), "bigint": LongType(),
+        "int": IntegerType(), "date": DateType(), "timestamp": TimestampType(),
+    }
+    cols = [c.strip().split() for c in spec.split(",")]
+    return StructType([StructField(n, types[t]) for n, t in cols])
+
+
+# Daily bars table (partitioned by date).
+DAILY_BARS = _fields(
+    "currency string, open double, high double, low double, close double, "
+    "mean_rate double, ticks bigint, date date"
+)
+
+# Latest-rate table (partitioned by a hash bucket of the code).
+LATEST_RATES = _fields(
+    "currency string, rate double, timestamp timestamp, seq bigint, date date, bucket int"
+)
+
+# Reconciliation rows.
+RECONCILED = _fields(
+    "seq bigint, fetched_at timestamp, currency string, feed_rate double, "
+    "stored_rate double, stored_at timestamp, age_seconds bigint, difference double, "
+    "rel_difference double"
+)

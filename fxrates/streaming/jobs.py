@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fxrates import schemas
 from fxrates.operators.asof import hourly_asof_grid
@@ -127,10 +127,7 @@ def start_forecast(
     )
 
 
-BARS_SCHEMA = StructType.fromDDL(
-    "currency string, open double, high double, low double, close double, "
-    "mean_rate double, ticks bigint, date date"
-)
+BARS_SCHEMA = schemas.DAILY_BARS
 
 
 def build_daily_bars(spark: SparkSession, store_path: str, bars_path: str, days: list | None = None) -> None:
@@ -185,9 +182,7 @@ def start_daily_bars(
 
 
 LATEST_BUCKETS = 16
-LATEST_SCHEMA = StructType.fromDDL(
-    "currency string, rate double, timestamp timestamp, seq bigint, date date, bucket int"
-)
+LATEST_SCHEMA = schemas.LATEST_RATES
 
 
 def _bucket():
@@ -319,5 +314,5 @@ def start_reconcile(
 
 def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows written by load, without the load column."""
-    full = StructType(list(schema.fields) + [StructType.fromDDL("load string").fields[0]])
+    full = StructType(list(schema.fields) + [StructField("load", StringType())])
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
