@@ -1,16 +1,16 @@
 """As-of lookup: the latest tick of a currency at or before an instant.
 
 Spark has no native as-of join, and ordering a whole currency in one window
-would put a busy currency in one task. The lookup is instead split by UTC
-hour, with equi-joins only:
+would put a busy currency in one task. The lookup is split by UTC hour
+instead, and every window is bounded:
 
-1. the latest tick in the event's own hour, at or before the event, from an
-   equi-join on (currency, hour) plus a time filter, bounded by one hour of
-   ticks;
-2. otherwise the latest tick as of the end of the previous hour, from a
-   dense per-currency hourly grid carried forward. The grid has one row per
-   currency-hour between the currency's first tick and the store's last
-   tick, so its size follows the calendar, not the data volume.
+1. inside each (currency, hour), events and ticks are ordered together and
+   each event takes the last tick at or before it (a tick at the same
+   instant counts);
+2. for an event with no earlier tick in its hour, the last tick of the
+   nearest earlier hour comes from one summary row per (currency, hour)
+   that has ticks, ordered along the currency. That window holds one row
+   per hour of the calendar, not one per tick.
 """
 
 from __future__ import annotations
@@ -21,28 +21,12 @@ from pyspark.sql import functions as F
 from fxrates.functions import utc_hour
 
 
-def hourly_asof_grid(ticks: DataFrame) -> DataFrame:
-    """currency, hour, asof_ts, asof_rate: the latest tick up to the end of ``hour``."""
-    hours = ticks.groupBy("currency", utc_hour(F.col("timestamp")).alias("hour")).agg(
+def hourly_last_ticks(ticks: DataFrame) -> DataFrame:
+    """currency, hour, last_ts, last_rate: the latest tick of each (currency, UTC hour)."""
+    return ticks.groupBy("currency", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.max("timestamp").alias("last_ts"),
         F.max_by("rate", "timestamp").alias("last_rate"),
     )
-    store_last = hours.select(F.max("hour")).scalar()
-    span = hours.groupBy("currency").agg(F.min("hour").alias("first"))
-    grid = span.select(
-        "currency",
-        F.explode(F.sequence("first", store_last, F.expr("INTERVAL 1 HOUR"))).alias("hour"),
-    )
-    dense = grid.join(hours, ["currency", "hour"], "left")
-    w = Window.partitionBy("currency").orderBy("hour").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    return dense.select(
-        "currency",
-        "hour",
-        F.last("last_ts", ignorenulls=True).over(w).alias("asof_ts"),
-        F.last("last_rate", ignorenulls=True).over(w).alias("asof_rate"),
-    )
 
 
 def latest_at_or_before(
@@ -50,42 +34,61 @@ def latest_at_or_before(
     ticks: DataFrame,
     at: str,
     key: list[str],
-    grid: DataFrame | None = None,
+    hourly: DataFrame | None = None,
 ) -> DataFrame:
     """Attach stored_rate and stored_at, the latest tick at or before ``events[at]``.
 
     ``events`` needs ``currency``, the instant column ``at`` and the columns
     in ``key`` that identify an event; ``ticks`` needs currency, timestamp
-    and rate. Events with no earlier tick are dropped. ``grid`` may be a
-    precomputed :func:`hourly_asof_grid` of ``ticks`` (streams reuse one).
+    and a non-NULL rate. Events with no earlier tick are dropped. ``hourly``
+    may be a precomputed :func:`hourly_last_ticks` of ``ticks`` (a stream
+    over a static store reuses one).
     """
-    grid = grid if grid is not None else hourly_asof_grid(ticks)
-    grid_end = grid.select(F.max("hour")).scalar()
+    hourly = hourly if hourly is not None else hourly_last_ticks(ticks)
+    ids = list(dict.fromkeys([*key, "currency"]))
     ev = events.withColumn("_hour", utc_hour(F.col(at)))
-    same_hour = (
-        ev.select(*key, "currency", at, "_hour")
-        .join(
-            ticks.select(
-                "currency", F.col("timestamp").alias("_ts"), F.col("rate").alias("_rate"),
-                utc_hour(F.col("timestamp")).alias("_hour"),
-            ),
-            ["currency", "_hour"],
-        )
-        .where(F.col("_ts") <= F.col(at))
-        .groupBy(*key)
-        .agg(F.max_by(F.struct("_ts", "_rate"), "_ts").alias("_in"))
+    ev_keys = ev.select(*ids, F.col(at).alias("_t"), "_hour", F.lit(1).alias("_kind"))
+    tk = ticks.select(
+        "currency",
+        F.col("timestamp").alias("_t"),
+        utc_hour(F.col("timestamp")).alias("_hour"),
+        F.col("rate").alias("_rate"),
+        F.lit(0).alias("_kind"),
     )
-    prev_hour = F.least(F.col("_hour") - F.expr("INTERVAL 1 HOUR"), grid_end)
-    g = grid.select(
-        "currency", F.col("hour").alias("_lookup"), "asof_ts", "asof_rate"
+    both = ev_keys.unionByName(tk, allowMissingColumns=True)
+    inside = Window.partitionBy("currency", "_hour").orderBy("_t", "_kind").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    tick_t = F.when(F.col("_kind") == 0, F.col("_t"))
+    same_hour = both.select(
+        *ids,
+        "_hour",
+        "_kind",
+        F.last(tick_t, ignorenulls=True).over(inside).alias("_in_ts"),
+        F.last(F.when(F.col("_kind") == 0, F.col("_rate")), ignorenulls=True).over(inside).alias("_in_rate"),
+    ).where(F.col("_kind") == 1).drop("_kind")
+
+    event_hours = ev.select("currency", "_hour").distinct().select(
+        "currency", F.col("_hour").alias("hour"), F.lit(0).alias("_kind")
     )
-    with_prev = ev.withColumn("_lookup", prev_hour).join(g, ["currency", "_lookup"], "left")
-    joined = with_prev.join(same_hour, key, "left")
-    stored_at = F.coalesce(F.col("_in._ts"), F.col("asof_ts"))
-    stored_rate = F.when(F.col("_in").isNotNull(), F.col("_in._rate")).otherwise(
-        F.col("asof_rate")
+    summaries = hourly.select("currency", "hour", "last_ts", "last_rate", F.lit(1).alias("_kind"))
+    along = Window.partitionBy("currency").orderBy("hour", "_kind").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    earlier = event_hours.unionByName(summaries, allowMissingColumns=True).select(
+        "currency",
+        F.col("hour").alias("_hour"),
+        "_kind",
+        F.last("last_ts", ignorenulls=True).over(along).alias("_out_ts"),
+        F.last("last_rate", ignorenulls=True).over(along).alias("_out_rate"),
+    ).where(F.col("_kind") == 0).drop("_kind")
+
+    joined = ev.join(same_hour, [*ids, "_hour"]).join(
+        earlier, ["currency", "_hour"], "left"
     )
+    stored_at = F.coalesce("_in_ts", "_out_ts")
+    stored_rate = F.when(F.col("_in_ts").isNotNull(), F.col("_in_rate")).otherwise(F.col("_out_rate"))
     out = joined.withColumn("stored_rate", stored_rate).withColumn("stored_at", stored_at)
     return out.where(F.col("stored_at").isNotNull()).drop(
-        "_hour", "_lookup", "asof_ts", "asof_rate", "_in"
+        "_hour", "_in_ts", "_in_rate", "_out_ts", "_out_rate"
     )

@@ -25,14 +25,15 @@ def forecast_revisions(store: DataFrame) -> DataFrame:
 def latest_forecasts(store: DataFrame) -> DataFrame:
     """For each (currency, date), the forecast of the most recent run covering it."""
     latest = store.groupBy("currency", "date").agg(
-        F.max(F.struct("run_date", "forecasted_rate")).alias("v")
+        F.max("run_date").alias("run_date"),
+        F.max_by("forecasted_rate", "run_date").alias("forecasted_rate"),
     )
     return latest.select(
         "currency",
         "date",
-        F.col("v.run_date").alias("run_date"),
-        F.col("v.forecasted_rate").alias("forecasted_rate"),
-        F.datediff("date", "v.run_date").cast("int").alias("lead_days"),
+        "run_date",
+        "forecasted_rate",
+        F.datediff("date", "run_date").cast("int").alias("lead_days"),
     )
 
 

@@ -58,11 +58,19 @@ def filter_currencies(ticks: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def latest_per_currency(usable: DataFrame) -> DataFrame:
-    """The newest usable tick of each currency (all five columns)."""
+    """The newest usable tick of each currency (all five columns).
+
+    Timestamps are unique within a currency after versions are resolved, so
+    each column is taken from the newest tick by its own hash-aggregated
+    ``max_by``; partial aggregation keeps a busy currency cheap.
+    """
     latest = usable.groupBy("currency").agg(
-        F.max_by(F.struct("rate", "timestamp", "date", "seq"), "timestamp").alias("v")
+        F.max_by("rate", "timestamp").alias("rate"),
+        F.max("timestamp").alias("timestamp"),
+        F.max_by("date", "timestamp").alias("date"),
+        F.max_by("seq", "timestamp").alias("seq"),
     )
-    return latest.select("currency", "v.rate", "v.timestamp", "v.date", "v.seq")
+    return latest.select("currency", "rate", "timestamp", "date", "seq")
 
 
 def stale_currencies(usable: DataFrame, threshold_hours: float = 24) -> DataFrame:
@@ -158,13 +166,13 @@ RECONCILE_COLUMNS = [
 ]
 
 
-def reconcile_history(feed: DataFrame, usable: DataFrame, grid: DataFrame | None = None) -> DataFrame:
+def reconcile_history(feed: DataFrame, usable: DataFrame, hourly: DataFrame | None = None) -> DataFrame:
     """Every snapshot entry against the latest non-zero usable tick at or before fetch time."""
     entries = feed.where(F.col("rate").isNotNull() & (F.col("rate") != 0)).select(
         "seq", "fetched_at", "currency", F.col("rate").alias("feed_rate")
     )
     ticks = usable.where(F.col("rate") != 0).select("currency", "timestamp", "rate")
-    matched = latest_at_or_before(entries, ticks, "fetched_at", ["seq", "currency"], grid)
+    matched = latest_at_or_before(entries, ticks, "fetched_at", ["seq", "currency"], hourly)
     diff = F.abs(F.col("feed_rate") - F.col("stored_rate"))
     age = F.floor(
         (F.unix_micros("fetched_at") - F.unix_micros("stored_at")) / F.lit(1_000_000)

@@ -15,30 +15,42 @@ from pyspark.sql import functions as F
 from fxrates.functions import is_finite
 
 KEY = ["currency", "timestamp"]
+TICK_COLUMNS = ["currency", "rate", "timestamp", "date", "seq"]
 SEQ_BUCKET = 1 << 16
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
     """One row per exact (currency, timestamp): the one with the highest seq.
 
-    Rows sharing a seq are identical copies, so any of them may stand. All
-    columns come back unchanged, including NULL, NaN and zero rates.
+    Rows sharing a seq are identical copies, so taking each column from the
+    highest-seq row separately (``max_by``, which keeps a NULL value) gives
+    one consistent row; these aggregates run hash-based with partial
+    aggregation before the shuffle. All columns come back unchanged,
+    including NULL, NaN and zero rates.
     """
-    latest = F.max(F.struct("seq", "rate", "date")).alias("v")
-    return ticks.groupBy(*KEY).agg(latest).select(
-        "currency", "v.rate", "timestamp", "v.date", "v.seq"
+    newest = ticks.groupBy(*KEY).agg(
+        F.max_by("rate", "seq").alias("rate"),
+        F.max_by("date", "seq").alias("date"),
+        F.max("seq").alias("seq"),
     )
+    return newest.select("currency", "rate", "timestamp", "date", "seq")
 
 
-def usable_ticks(ticks: DataFrame) -> DataFrame:
+def usable_ticks(ticks: DataFrame, compacted: bool = False) -> DataFrame:
     """Last version of each quote, kept when it can be used for analysis.
 
     Versions are resolved first, so a NaN correction hides the value it
     replaced. Rows with a NULL currency or timestamp can never be usable and
-    are dropped before the shuffle.
+    are dropped before the shuffle. ``compacted=True`` declares that the
+    input already holds one version per quote (a store written by
+    :func:`fxrates.sources.store.upsert_ticks` or ``compact_store``), which
+    skips the dedupe shuffle.
     """
     keyed = ticks.where(F.col("currency").isNotNull() & F.col("timestamp").isNotNull())
-    return dedupe_ticks(keyed).where(F.col("date").isNotNull() & is_finite(F.col("rate")))
+    latest = keyed if compacted else dedupe_ticks(keyed)
+    return latest.select(*TICK_COLUMNS).where(
+        F.col("date").isNotNull() & is_finite(F.col("rate"))
+    )
 
 
 def drop_exact_repeats(ticks: DataFrame) -> DataFrame:
@@ -54,13 +66,15 @@ def superseded_ticks(ticks: DataFrame) -> DataFrame:
     """
     rows = drop_exact_repeats(ticks)
     winners = rows.groupBy(*KEY).agg(
-        F.max(F.struct("seq", "rate")).alias("w"), F.count("*").alias("versions")
+        F.max("seq").alias("new_seq"),
+        F.max_by("rate", "seq").alias("new_rate"),
+        F.count("*").alias("versions"),
     ).where(F.col("versions") > 1)
     w = winners.select(
         F.col("currency").alias("w_currency"),
         F.col("timestamp").alias("w_timestamp"),
-        F.col("w.seq").alias("new_seq"),
-        F.col("w.rate").alias("new_rate"),
+        "new_seq",
+        "new_rate",
     )
     joined = rows.join(
         w,

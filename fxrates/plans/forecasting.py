@@ -37,12 +37,14 @@ def daily_forecast(
 ) -> bool:
     """Forecast from one run date's ticks and replace that run in the forecast store.
 
+    The tick store holds one version per quote, as the upsert writes it.
+
     Reads only the lookback days of the tick store (partition pruning),
     replaces the run date's partition as a whole and keeps every other run.
     Writes nothing and returns False when the run date has no usable ticks.
     """
     lo = run_date - dt.timedelta(days=lookback_days - 1)
-    usable = usable_ticks(read_ticks(spark, store_path, lo, run_date))
+    usable = usable_ticks(read_ticks(spark, store_path, lo, run_date), compacted=True)
     if usable.where(F.col("date") == F.lit(run_date)).limit(1).count() == 0:
         return False
     write_forecast(run_forecasts(usable, [run_date], lookback_days), forecast_path)
@@ -57,7 +59,7 @@ def backfill_forecast_store(
     Each recomputed run date replaces its partition; runs without ticks keep
     their stored rows.
     """
-    usable = usable_ticks(read_ticks(spark, store_path))
+    usable = usable_ticks(read_ticks(spark, store_path), compacted=True)
     write_forecast(forecast_by_run_date(usable, lookback_days), forecast_path)
 
 
@@ -74,7 +76,7 @@ def refresh_forecasts(
         return
     needed = training_days(days, lookback_days)
     ticks = read_ticks(spark, store_path).where(F.col("date").isin(needed))
-    usable = usable_ticks(ticks)
+    usable = usable_ticks(ticks, compacted=True)
     present = [r[0] for r in usable.where(F.col("date").isin(days)).select("date").distinct().collect()]
     if present:
         write_forecast(run_forecasts(usable, present, lookback_days), forecast_path)

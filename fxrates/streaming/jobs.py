@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fxrates import schemas
-from fxrates.operators.asof import hourly_asof_grid
+from fxrates.operators.asof import hourly_last_ticks
 from fxrates.operators.bars import daily_ohlc
 from fxrates.operators.verify import latest_per_currency, reconcile_history
 from fxrates.operators.versions import usable_ticks
@@ -136,7 +136,7 @@ def build_daily_bars(spark: SparkSession, store_path: str, bars_path: str, days:
     if days is not None:
         real = [d for d in days if d is not None]
         ticks = ticks.where(F.col("date").isin(real) if real else F.lit(False))
-    bars = daily_ohlc(usable_ticks(ticks))
+    bars = daily_ohlc(usable_ticks(ticks, compacted=True))
     kept = None
     if days is not None:
         kept = {r[0] for r in bars.select("date").distinct().collect()}
@@ -191,7 +191,7 @@ def _bucket():
 
 def build_latest_rates(spark: SparkSession, store_path: str, latest_path: str) -> None:
     """Write the latest usable tick per currency, bucketed by a hash of the code."""
-    latest = latest_per_currency(usable_ticks(read_ticks(spark, store_path)))
+    latest = latest_per_currency(usable_ticks(read_ticks(spark, store_path), compacted=True))
     _write_latest(latest.withColumn("bucket", _bucket()), latest_path)
 
 
@@ -238,17 +238,19 @@ def update_latest_rates(
         winners.join(
             current.select("currency", "timestamp"), ["currency", "timestamp"], "left_semi"
         )
-        .join(usable_ticks(winners).select("currency", "timestamp"), ["currency", "timestamp"], "left_anti")
+        .join(usable_ticks(winners, compacted=True).select("currency", "timestamp"), ["currency", "timestamp"], "left_anti")
         .select("currency")
         .distinct()
     )
     hidden_codes = [r[0] for r in hidden.collect()]
     pool = current.select("currency", "rate", "timestamp", "date", "seq").join(
         winners.select("currency", "timestamp"), ["currency", "timestamp"], "left_anti"
-    ).unionByName(usable_ticks(winners))
+    ).unionByName(usable_ticks(winners, compacted=True))
     if hidden_codes:
         pool = pool.where(~F.col("currency").isin(hidden_codes)).unionByName(
-            usable_ticks(read_ticks(spark, store_path).where(F.col("currency").isin(hidden_codes)))
+            usable_ticks(
+                read_ticks(spark, store_path).where(F.col("currency").isin(hidden_codes)), compacted=True
+            )
         )
     fresh = latest_per_currency(pool).withColumn("bucket", _bucket())
     staged = f"{staging}/latest"
@@ -292,21 +294,21 @@ def start_reconcile(
 ) -> StreamingQuery:
     """Reconcile each arriving feed snapshot with a static store, appending rows once.
 
-    The store's usable non-zero ticks and their hourly as-of grid are written
+    The store's usable non-zero ticks and their hourly summaries are written
     once under ``staging_root`` and reused by every micro-batch.
     """
     spark = snapshots.sparkSession
-    usable = usable_ticks(read_ticks(spark, store_path)).where(F.col("rate") != 0)
+    usable = usable_ticks(read_ticks(spark, store_path), compacted=True).where(F.col("rate") != 0)
     ticks_path = f"{staging_root}/ticks"
-    grid_path = f"{staging_root}/grid"
+    hourly_path = f"{staging_root}/hourly"
     usable.write.mode("overwrite").parquet(ticks_path)
     ticks = spark.read.parquet(ticks_path)
-    hourly_asof_grid(ticks).write.mode("overwrite").parquet(grid_path)
+    hourly_last_ticks(ticks).write.mode("overwrite").parquet(hourly_path)
 
     def step(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         feed = decode_comparison_payloads(df)
-        rows = reconcile_history(feed, s.read.parquet(ticks_path), s.read.parquet(grid_path))
+        rows = reconcile_history(feed, s.read.parquet(ticks_path), s.read.parquet(hourly_path))
         write_by_load(rows, out_path, _load(batch_id))
 
     return _start(snapshots, step, checkpoint, trigger, "reconcile")
