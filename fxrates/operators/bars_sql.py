@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for bars, resampling and returns."""
+"""DuckDB statements for bars, resampling and returns."""
 
 from fxrates.operators.versions_sql import USABLE_TICKS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for rebasing, cross rates and correlations."""
+"""DuckDB statements for rebasing, cross rates and correlations."""
 
 from fxrates.operators.bars_sql import LOG_RETURNS_CTE
 from fxrates.operators.versions_sql import USABLE_TICKS_CTE

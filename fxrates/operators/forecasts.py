@@ -110,3 +110,32 @@ def tag_run(forecast: DataFrame, run_date: dt.date) -> DataFrame:
     return forecast.select(
         F.lit(run_date).alias("run_date"), "date", "currency", "forecasted_rate"
     )
+
+
+def forecast_skill(store: DataFrame, usable: DataFrame) -> DataFrame:
+    """Stored-forecast error against a no-change forecast, per (currency, lead).
+
+    A stored forecast is matched when its target day has a realised daily
+    mean and its run date has one too; the no-change forecast is the run
+    date's realised mean carried to the target day. skill = 1 - mae / naive_mae
+    (NULL when the no-change forecast is exact), so positive values mean the
+    trend beats carrying the last day forward.
+    """
+    realised = daily_means(usable)
+    base = realised.select(
+        "currency", F.col("date").alias("run_date"), F.col("realised").alias("naive")
+    )
+    m = store.join(realised, ["currency", "date"]).join(base, ["currency", "run_date"])
+    err = F.col("forecasted_rate") - F.col("realised")
+    naive_err = F.col("naive") - F.col("realised")
+    per = m.groupBy(
+        "currency", F.datediff("date", "run_date").cast("int").alias("lead")
+    ).agg(
+        F.count("*").alias("days"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(F.abs(naive_err)).alias("naive_mae"),
+    )
+    return per.withColumn(
+        "skill",
+        F.when(F.col("naive_mae") != 0, 1 - F.col("mae") / F.col("naive_mae")),
+    )

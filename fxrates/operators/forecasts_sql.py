@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for stored-forecast analysis."""
+"""DuckDB statements for stored-forecast analysis."""
 
 from fxrates.operators.trend_sql import FORECAST_RATES
 from fxrates.operators.versions_sql import USABLE_TICKS_CTE
@@ -54,3 +54,12 @@ UNION_FORECASTS = """
 SELECT run_date, date, currency, forecasted_rate FROM forecast_store
 UNION ALL
 SELECT DATE '2025-01-01' AS run_date, date, currency, forecasted_rate FROM (""" + FORECAST_RATES + ")"
+
+FORECAST_SKILL = _MATCHED + """
+SELECT m.currency, CAST(m.date - m.run_date AS INTEGER) AS lead, count(*) AS days,
+       avg(abs(m.err)) AS mae, avg(abs(b.realised - m.realised)) AS naive_mae,
+       CASE WHEN avg(abs(b.realised - m.realised)) <> 0
+            THEN 1 - avg(abs(m.err)) / avg(abs(b.realised - m.realised)) END AS skill
+FROM m JOIN realised b ON b.currency = m.currency AND b.date = m.run_date
+GROUP BY 1, 2
+"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality report."""
+"""DuckDB statements for the data-quality report."""
 
 TICK_QUALITY_PROFILE = """
 WITH r AS (

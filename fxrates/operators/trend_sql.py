@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for trend fitting and forecasts."""
+"""DuckDB statements for trend fitting and forecasts."""
 
 from fxrates.operators.versions_sql import USABLE_TICKS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for profiling and reconciliation."""
+"""DuckDB statements for profiling and reconciliation."""
 
 from fxrates.operators.versions_sql import USABLE_TICKS_CTE
 from fxrates.sources.payloads_sql import FEED_ENTRIES_CTE

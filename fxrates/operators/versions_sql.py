@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the version operators, over a ``rate_ticks`` view.
+"""DuckDB statements for the version operators, over a ``rate_ticks`` view.
 
 Used by the tests to check the Spark operators against an independent engine.
 """

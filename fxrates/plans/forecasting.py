@@ -28,6 +28,22 @@ def run_forecasts(usable: DataFrame, run_dates: list[dt.date], lookback_days: in
     return out.where(F.col("run_date").isin(run_dates) if run_dates else F.lit(False))
 
 
+def write_daily_forecast(
+    usable: DataFrame, forecast_path: str, run_date: dt.date, lookback_days: int = 1
+) -> bool:
+    """Forecast run ``run_date`` from usable ticks and replace that run in the forecast store.
+
+    Replaces the run date's partition as a whole and keeps every other run.
+    Writes nothing and returns False when the run date has no usable ticks.
+    """
+    needed = training_days([run_date], lookback_days)
+    window = usable.where(F.col("date").isin(needed))
+    if window.where(F.col("date") == F.lit(run_date)).limit(1).count() == 0:
+        return False
+    write_forecast(run_forecasts(window, [run_date], lookback_days), forecast_path)
+    return True
+
+
 def daily_forecast(
     spark: SparkSession,
     store_path: str,
@@ -35,34 +51,33 @@ def daily_forecast(
     run_date: dt.date,
     lookback_days: int = 1,
 ) -> bool:
-    """Forecast from one run date's ticks and replace that run in the forecast store.
-
-    The tick store holds one version per quote, as the upsert writes it.
+    """The deployed daily job over a tick store.
 
-    Reads only the lookback days of the tick store (partition pruning),
-    replaces the run date's partition as a whole and keeps every other run.
-    Writes nothing and returns False when the run date has no usable ticks.
+    The tick store holds one version per quote, as the upsert writes it, so
+    only the lookback days are read (partition pruning).
     """
     lo = run_date - dt.timedelta(days=lookback_days - 1)
     usable = usable_ticks(read_ticks(spark, store_path, lo, run_date), compacted=True)
-    if usable.where(F.col("date") == F.lit(run_date)).limit(1).count() == 0:
-        return False
-    write_forecast(run_forecasts(usable, [run_date], lookback_days), forecast_path)
-    return True
+    return write_daily_forecast(usable, forecast_path, run_date, lookback_days)
 
 
-def backfill_forecast_store(
-    spark: SparkSession, store_path: str, forecast_path: str, lookback_days: int = 1
-) -> None:
+def backfill_forecasts(usable: DataFrame, forecast_path: str, lookback_days: int = 1) -> None:
     """Recompute every run date's forecast in one job and write them into the store.
 
     Each recomputed run date replaces its partition; runs without ticks keep
     their stored rows.
     """
-    usable = usable_ticks(read_ticks(spark, store_path), compacted=True)
     write_forecast(forecast_by_run_date(usable, lookback_days), forecast_path)
 
 
+def backfill_forecast_store(
+    spark: SparkSession, store_path: str, forecast_path: str, lookback_days: int = 1
+) -> None:
+    """:func:`backfill_forecasts` over a tick store holding one version per quote."""
+    usable = usable_ticks(read_ticks(spark, store_path), compacted=True)
+    backfill_forecasts(usable, forecast_path, lookback_days)
+
+
 def refresh_forecasts(
     spark: SparkSession,
     store_path: str,

@@ -8,7 +8,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxrates.functions import utc_day
 from fxrates.operators.versions import dedupe_ticks
 from fxrates.sources.payloads import classify_payloads, good_ticks, refusals
 from fxrates.sources.store import append_ticks, upsert_ticks, write_by_load
@@ -58,8 +57,7 @@ def append_ingest(
     load = load or uuid.uuid4().hex
     classified = classify_payloads(payloads, tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        raw = payloads.withColumn("received_date", utc_day(F.col("received_at")))
-        write_by_load(raw, raw_path, load, partition="received_date")
+        write_by_load(payloads, raw_path, load)
         write_by_load(refusals(classified), quarantine_path, load)
         append_ticks(good_ticks(classified), store_path, load)
     finally:

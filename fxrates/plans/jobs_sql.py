@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for what the store-writing jobs leave behind.
+"""DuckDB statements for what the store-writing jobs leave behind.
 
 Each statement gives the final content of a store after the job has run
 over the tables ``rate_ticks``, ``quote_payloads`` and ``forecast_store``.

@@ -409,17 +409,15 @@ def union_forecasts(spark: SparkSession, d: str) -> DataFrame:
 
 def daily_forecast(spark: SparkSession, d: str) -> DataFrame:
     work = new_work_dir(spark, "daily_forecast")
-    ticks = _seed_store(spark, d, work)
     out = _seed_forecasts(spark, d, work)
-    forecasting.daily_forecast(spark, ticks, out, DEFAULT_RUN_DATE, 1)
+    forecasting.write_daily_forecast(_usable(spark, d), out, DEFAULT_RUN_DATE, 1)
     return store.read_forecasts(spark, out)
 
 
 def backfill_forecast_store(spark: SparkSession, d: str) -> DataFrame:
     work = new_work_dir(spark, "backfill_forecast_store")
-    ticks = _seed_store(spark, d, work)
     out = _seed_forecasts(spark, d, work)
-    forecasting.backfill_forecast_store(spark, ticks, out, 1)
+    forecasting.backfill_forecasts(_usable(spark, d), out, 1)
     return store.read_forecasts(spark, out)
 
 
@@ -477,3 +475,7 @@ def reconcile_history(spark: SparkSession, d: str) -> DataFrame:
 
 def feed_disagreement_summary(spark: SparkSession, d: str) -> DataFrame:
     return verify.feed_disagreement_summary(verify.reconcile_history(_feed(spark, d), _usable(spark, d)))
+
+
+def forecast_skill(spark: SparkSession, d: str) -> DataFrame:
+    return forecasts.forecast_skill(_forecast_store(spark, d), _usable(spark, d))

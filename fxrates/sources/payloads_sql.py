@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for payload decoding, over ``quote_payloads`` and
+"""DuckDB statements for payload decoding, over ``quote_payloads`` and
 ``comparison_payloads`` views."""
 
 # JSON number grammar, as in fxrates.functions.json_values.

@@ -17,7 +17,7 @@ from fxrates.operators.verify import latest_per_currency, reconcile_history
 from fxrates.operators.versions import usable_ticks
 from fxrates.plans.forecasting import refresh_forecasts
 from fxrates.plans.ingest import append_ingest, ingest_payloads
-from fxrates.sources.payloads import decode_comparison_payloads
+from fxrates.sources.payloads import decode_comparison_payloads, normalize_ticks
 from fxrates.sources.store import clear_partitions, read_ticks, write_by_load
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -269,7 +269,6 @@ def start_latest_rates(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Upsert each batch and keep an always-current table of latest rates."""
-    from fxrates.sources.payloads import normalize_ticks
 
     def step(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession

@@ -41,12 +41,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath, True).close()
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging data only)."""
     fs, hpath = _fs_and_path(spark, path)

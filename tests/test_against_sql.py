@@ -19,7 +19,7 @@ from fxrates.plans import jobs_sql, tables
 from fxrates.sources import payloads_sql
 from tests.conftest import assert_same_rows, data_dir, duck
 
-# name -> (query over a tables folder, reference SQL, key columns)
+# name -> (query over a tables folder, DuckDB statement, key columns)
 CASES = {
     "dedupe_ticks": (tables.dedupe_ticks, versions_sql.DEDUPE_TICKS, ["currency", "timestamp"]),
     "superseded_ticks": (tables.superseded_ticks, versions_sql.SUPERSEDED_TICKS, ["currency", "timestamp", "old_seq"]),
@@ -50,6 +50,7 @@ CASES = {
     "forecast_backtest": (tables.forecast_backtest, forecasts_sql.FORECAST_BACKTEST, ["run_date", "currency"]),
     "forecast_error_by_horizon": (tables.forecast_error_by_horizon, forecasts_sql.FORECAST_ERROR_BY_HORIZON, ["currency", "lead"]),
     "missing_forecast_runs": (tables.missing_forecast_runs, forecasts_sql.MISSING_FORECAST_RUNS, ["run_date", "currency"]),
+    "forecast_skill": (tables.forecast_skill, forecasts_sql.FORECAST_SKILL, ["currency", "lead"]),
     "union_forecasts": (tables.union_forecasts, forecasts_sql.UNION_FORECASTS, None),
     "store_profile": (tables.store_profile, verify_sql.STORE_PROFILE, None),
     "distinct_currencies": (tables.distinct_currencies, verify_sql.DISTINCT_CURRENCIES, None),
