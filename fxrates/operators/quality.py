@@ -87,3 +87,23 @@ def payload_latency_quantiles(payloads: DataFrame, accuracy: int = 10000) -> Dat
         "day", "payloads",
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
     )
+
+
+def code_aliases(ticks: DataFrame) -> DataFrame:
+    """Codes that differ from a stored three-letter code only by case or surrounding spaces.
+
+    One row per such code: currency (as stored), canonical (upper-cased and
+    trimmed, and itself a code of the store), rows carrying it, and the first
+    and last quote instants seen with it, so a cleanup can merge the series.
+    """
+    codes = ticks.where(F.col("currency").isNotNull()).groupBy("currency").agg(
+        F.count("*").alias("rows"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    canonical = F.upper(F.trim(F.col("currency")))
+    known = codes.where(is_iso_code(F.col("currency"))).select(F.col("currency").alias("canonical"))
+    odd = codes.where(~is_iso_code(F.col("currency"))).withColumn("canonical", canonical)
+    return odd.join(known, "canonical").select(
+        "currency", "canonical", "rows", "first_seen", "last_seen"
+    )

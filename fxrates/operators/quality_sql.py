@@ -20,3 +20,13 @@ SELECT date,
            THEN mult ELSE 0 END) AS day_mismatch
 FROM k GROUP BY date
 """
+
+CODE_ALIASES = """
+WITH codes AS (
+  SELECT currency, count(*) AS rows, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+  FROM rate_ticks WHERE currency IS NOT NULL GROUP BY currency
+)
+SELECT o.currency, upper(trim(o.currency)) AS canonical, o.rows, o.first_seen, o.last_seen
+FROM codes o JOIN codes k ON k.currency = upper(trim(o.currency))
+WHERE NOT regexp_full_match(o.currency, '[A-Z]{3}') AND regexp_full_match(k.currency, '[A-Z]{3}')
+"""

@@ -479,3 +479,7 @@ def feed_disagreement_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def forecast_skill(spark: SparkSession, d: str) -> DataFrame:
     return forecasts.forecast_skill(_forecast_store(spark, d), _usable(spark, d))
+
+
+def code_aliases(spark: SparkSession, d: str) -> DataFrame:
+    return quality.code_aliases(_ticks(spark, d))

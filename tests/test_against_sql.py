@@ -69,6 +69,7 @@ CASES = {
     "rebase_rates": (tables.rebase_rates, crossrates_sql.REBASE_RATES, ["timestamp", "currency"]),
     "cross_rates": (tables.cross_rates, crossrates_sql.CROSS_RATES, ["timestamp", "base", "quote"]),
     "return_correlations": (tables.return_correlations, crossrates_sql.RETURN_CORRELATIONS, ["currency_a", "currency_b"]),
+    "code_aliases": (tables.code_aliases, quality_sql.CODE_ALIASES, ["currency"]),
     "tick_quality_profile": (tables.tick_quality_profile, quality_sql.TICK_QUALITY_PROFILE, ["date"]),
     "decode_rate_payloads": (tables.decode_rate_payloads, payloads_sql.DECODE_RATE_PAYLOADS, ["seq", "currency"]),
     "normalize_ticks": (tables.normalize_ticks, payloads_sql.NORMALIZE_TICKS, ["seq", "currency"]),
