@@ -19,6 +19,7 @@ Forecast store layout: ``<path>/run_date=<yyyy-MM-dd>/part-*.parquet``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,23 +113,24 @@ def upsert_ticks(
     Only the days touched by the batch are rewritten: the days of the new
     ticks and the days holding stored versions of the same quotes (a
     correction may be filed under another day than the row it replaces).
-    The batch and the merged days are staged under ``staging`` (a folder the
-    caller owns) so the store is never read and rewritten by the same stage
-    and the merge is replayable. Returns the touched dates: those of the new
+    The batch and the merged days are staged in a fresh folder under
+    ``staging`` (removed again at the end) so the store is never read and
+    rewritten by the same stage and the merge is replayable. Returns the touched dates: those of the new
     ticks and of the stored rows they replaced.
     """
-    batch_path = f"{staging}/batch"
-    merged_path = f"{staging}/merged"
+    own = f"{staging.rstrip('/')}/upsert-{uuid.uuid4().hex}"
+    batch_path = f"{own}/batch"
+    merged_path = f"{own}/merged"
     dedupe_ticks(new_ticks).select(*TICK_ORDER).write.mode("overwrite").parquet(batch_path)
     batch = read_ticks(spark, batch_path)
     if not path_exists(spark, store_path):
         write_store(batch, store_path)
         dates = [r[0] for r in batch.select("date").distinct().collect()]
-        remove_own(spark, staging)
+        remove_own(spark, own)
         return dates
     span = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
     if span is None or span[0] is None:
-        remove_own(spark, staging)
+        remove_own(spark, own)
         return []
     store = read_ticks(spark, store_path)
     matches = (
@@ -160,7 +162,7 @@ def upsert_ticks(
     emptied = [d for d in rewrite if d not in kept_days]
     if emptied:
         clear_partitions(spark, store_path, "date", emptied, schemas.TICK)
-    remove_own(spark, staging)
+    remove_own(spark, own)
     return touched
 
 
