@@ -101,7 +101,14 @@ def clear_partitions(
 
 
 def compact_store(ticks: DataFrame, path: str) -> None:
-    """Write one version per quote (the highest seq) as a fresh date-partitioned store."""
+    """Write one version per quote (the highest seq) as a new date-partitioned store.
+
+    ``path`` must not exist yet: the compacted store only becomes visible
+    to readers once it is complete (readers are pointed at it afterwards),
+    so nobody ever reads a half-written store.
+    """
+    if path_exists(ticks.sparkSession, path):
+        raise ValueError(f"{path} exists; compact into a new location")
     write_store(dedupe_ticks(ticks), path)
 
 
