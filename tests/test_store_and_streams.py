@@ -171,3 +171,17 @@ def test_stream_bars_and_latest(spark, scratch):
     want = latest_per_currency(usable_ticks(read_ticks(spark, store2)))
     assert snapshot(jobs.read_latest_rates(spark, latest)) == snapshot(want)
     assert {r.currency for r in want.collect()} == {"IDR", "EUR"}
+
+
+def test_stream_splits_into_many_batches(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i, batch in enumerate(BATCHES):
+        land(landing, f"{i:04d}", batch)
+    store = f"{scratch}/ticks"
+    source = jobs.landed_stream(spark, landing, schemas.QUOTE_PAYLOAD, files_per_batch=1)
+    q = jobs.start_ingest(source, store, f"{scratch}/q", f"{scratch}/ck", f"{scratch}/st")
+    q.awaitTermination()
+    assert q.exception() is None
+    assert q.lastProgress is not None and q.lastProgress["batchId"] == 2
+    rows = {(r.currency, r.timestamp): r.rate for r in read_ticks(spark, store).collect()}
+    assert len(rows) == 5 and rows[("IDR", dt.datetime(2024, 1, 1))] == 15505.0
