@@ -1,8 +1,9 @@
 """Rates against other bases, cross rates and return correlations.
 
-Pairs are only formed among a short list of codes (the watchlist) at one
-instant or one date, where each currency has at most one row, so a pair
-join emits at most (codes x codes) rows per instant.
+Pairs are only formed among a short list of codes (the watchlist): ticks or
+returns of those codes are pivoted to one row per instant or date, with one
+column per code, and pairs are projections of that row. No self-join runs
+over the ticks.
 """
 
 from __future__ import annotations
@@ -29,41 +30,70 @@ def rebase_rates(usable: DataFrame, base: str = "EUR") -> DataFrame:
     return rebased.unionByName(usd)
 
 
-def cross_rates(usable: DataFrame, codes: DataFrame) -> DataFrame:
-    """rate(quote)/rate(base) for every ordered pair of listed codes quoted at one instant."""
-    listed = usable.where(F.col("rate") > 0).join(
-        codes.select("currency").distinct(), "currency", "left_semi"
-    )
-    a = listed.select("timestamp", F.col("currency").alias("base"), F.col("rate").alias("ra"))
-    b = listed.select("timestamp", F.col("currency").alias("quote"), F.col("rate").alias("rb"))
-    pairs = a.join(b, "timestamp").where(F.col("base") != F.col("quote"))
-    return pairs.select(
-        "timestamp", "base", "quote", (F.col("rb") / F.col("ra")).alias("rate")
-    )
+def _wide(df: DataFrame, key: str, value: str, codes: list[str]) -> DataFrame:
+    """One row per ``key`` with one column per listed code (its ``value``)."""
+    return df.groupBy(key).pivot("currency", codes).agg(F.first(value))
 
 
-def return_correlations(closes: DataFrame, codes: DataFrame) -> DataFrame:
-    """Pearson correlation of daily log returns for each unordered pair of listed codes."""
-    listed_codes = codes.select("currency").distinct()
-    returns = daily_log_returns(
-        closes.join(listed_codes, "currency", "left_semi")
-    )
-    ca = listed_codes.select(F.col("currency").alias("currency_a"))
-    cb = listed_codes.select(F.col("currency").alias("currency_b"))
-    pairs = ca.join(cb, F.col("currency_a") < F.col("currency_b"))
-    ra = returns.select("date", F.col("currency").alias("currency_a"), F.col("r").alias("ra"))
-    rb = returns.select("date", F.col("currency").alias("currency_b"), F.col("r").alias("rb"))
-    joint = ra.join(rb, "date").where(F.col("currency_a") < F.col("currency_b"))
-    stats = joint.groupBy("currency_a", "currency_b").agg(
-        F.count("*").alias("n"),
-        F.covar_pop("ra", "rb").alias("cov"),
-        F.var_pop("ra").alias("va"),
-        F.var_pop("rb").alias("vb"),
-    )
-    full = pairs.join(stats, ["currency_a", "currency_b"], "left")
-    n = F.coalesce("n", F.lit(0)).cast("bigint")
-    corr = F.when(
-        (n >= 2) & (F.col("va") > 0) & (F.col("vb") > 0),
-        F.col("cov") / F.sqrt(F.col("va") * F.col("vb")),
+def cross_rates(usable: DataFrame, codes: list[str]) -> DataFrame:
+    """rate(quote)/rate(base) for every ordered pair of listed codes quoted at one instant.
+
+    Ticks of the listed codes are pivoted to one row per instant (one column
+    per code, at most one tick each), and each instant's row yields its
+    ordered pairs by projection; no self-join.
+    """
+    codes = list(dict.fromkeys(codes))
+    listed = usable.where((F.col("rate") > 0) & F.col("currency").isin(codes))
+    wide = _wide(listed, "timestamp", "rate", codes)
+    pairs = F.array(*[
+        F.struct(
+            F.lit(a).alias("base"),
+            F.lit(b).alias("quote"),
+            (F.col(f"`{b}`") / F.col(f"`{a}`")).alias("rate"),
+        )
+        for a in codes for b in codes if a != b
+    ])
+    return wide.select("timestamp", F.inline(pairs)).where(F.col("rate").isNotNull())
+
+
+def return_correlations(closes: DataFrame, codes: list[str]) -> DataFrame:
+    """Pearson correlation of daily log returns for each unordered pair of listed codes.
+
+    Returns are pivoted to one row per date (one column per code) and every
+    pair's co-moments are aggregates over that table, each restricted to the
+    dates where both codes have a return.
+    """
+    codes = sorted(set(codes))
+    returns = daily_log_returns(closes.where(F.col("currency").isin(codes)))
+    wide = _wide(returns, "date", "r", codes)
+    pairs = [(a, b) for a in codes for b in codes if a < b]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        ca, cb = F.col(f"`{a}`"), F.col(f"`{b}`")
+        both = ca.isNotNull() & cb.isNotNull()
+        aggs += [
+            F.count(F.when(both, 1)).alias(f"n{i}"),
+            F.covar_pop(F.when(both, ca), F.when(both, cb)).alias(f"c{i}"),
+            F.var_pop(F.when(both, ca)).alias(f"va{i}"),
+            F.var_pop(F.when(both, cb)).alias(f"vb{i}"),
+        ]
+    if not pairs:
+        return closes.sparkSession.createDataFrame(
+            [], "currency_a string, currency_b string, n bigint, correlation double"
+        )
+    stats = wide.agg(*aggs)
+    rows = F.array(*[
+        F.struct(
+            F.lit(a).alias("currency_a"),
+            F.lit(b).alias("currency_b"),
+            F.col(f"n{i}").alias("n"),
+            F.when(
+                (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0),
+                F.col(f"c{i}") / F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}")),
+            ).alias("correlation"),
+        )
+        for i, (a, b) in enumerate(pairs)
+    ])
+    return stats.select(F.inline(rows)).select(
+        "currency_a", "currency_b", F.col("n").cast("bigint"), "correlation"
     )
-    return full.select("currency_a", "currency_b", n.alias("n"), corr.alias("correlation"))

@@ -360,11 +360,11 @@ def rebase_rates(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cross_rates(spark: SparkSession, d: str) -> DataFrame:
-    return crossrates.cross_rates(_usable(spark, d), _watchlist(spark, d))
+    return crossrates.cross_rates(_usable(spark, d), _watch_codes(spark, d))
 
 
 def return_correlations(spark: SparkSession, d: str) -> DataFrame:
-    return crossrates.return_correlations(_closes(spark, d), _watchlist(spark, d))
+    return crossrates.return_correlations(_closes(spark, d), _watch_codes(spark, d))
 
 
 # Trend and forecasts.
