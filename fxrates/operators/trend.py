@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 30
@@ -74,7 +74,7 @@ def series_bounds(usable: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.count("*").alias("ticks"),
     )
-    d0 = F.min("first_date").over(Window.partitionBy())
+    d0 = earliest_date(per_currency)
     return per_currency.select(
         "currency",
         "first_date",
@@ -87,8 +87,7 @@ def series_bounds(usable: DataFrame) -> DataFrame:
 def fit_trend(usable: DataFrame) -> DataFrame:
     """Slope, intercept (against d0), n, first and last index and d0 per currency."""
     lines = fit_lines(usable)
-    d0 = F.min("first_date").over(Window.partitionBy())
-    with_origin = lines.withColumn("d0", d0)
+    with_origin = lines.withColumn("d0", earliest_date(lines))
     mean_index = F.col("mean_x") - F.unix_date("d0")
     return with_origin.select(
         "currency",

@@ -185,3 +185,33 @@ def test_stream_splits_into_many_batches(spark, scratch):
     assert q.lastProgress is not None and q.lastProgress["batchId"] == 2
     rows = {(r.currency, r.timestamp): r.rate for r in read_ticks(spark, store).collect()}
     assert len(rows) == 5 and rows[("IDR", dt.datetime(2024, 1, 1))] == 15505.0
+
+
+def test_missing_store_is_an_error(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        read_ticks(spark, f"{scratch}/absent").count()
+
+
+def test_daily_forecast_replaces_only_its_run(spark, scratch):
+    from fxrates.plans.forecasting import daily_forecast
+
+    store, fc = f"{scratch}/ticks", f"{scratch}/fc"
+    ingest_payloads(spark, payload_frame(spark, [r for b in BATCHES for r in b]), store, f"{scratch}/q", f"{scratch}/s")
+    old = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), dt.date(2024, 1, 2), "GBP", 5.0),
+         (dt.date(2023, 12, 31), dt.date(2024, 1, 1), "IDR", 1.0)],
+        schemas.FORECAST,
+    )
+    write_forecast(old, fc)
+    assert daily_forecast(spark, store, fc, dt.date(2024, 1, 1)) is True
+    rows = read_forecasts(spark, fc).collect()
+    assert {r.run_date for r in rows} == {dt.date(2024, 1, 1), dt.date(2023, 12, 31)}
+    assert not any(r.currency == "GBP" for r in rows)
+    assert len([r for r in rows if r.run_date == dt.date(2024, 1, 1)]) == 60
+    before = snapshot(read_forecasts(spark, fc))
+    assert daily_forecast(spark, store, fc, dt.date(2024, 1, 9)) is False
+    assert daily_forecast(spark, store, fc, dt.date(2024, 1, 1)) is True
+    assert snapshot(read_forecasts(spark, fc)) == before
