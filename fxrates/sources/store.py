@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +113,11 @@ def compact_store(ticks: DataFrame, path: str) -> None:
 
 
 def upsert_ticks(
-    spark: SparkSession, new_ticks: DataFrame, store_path: str, staging: str
+    spark: SparkSession,
+    new_ticks: DataFrame,
+    store_path: str,
+    staging: str,
+    before_write: Callable[[list], None] | None = None,
 ) -> list:
     """Merge new ticks into a store keeping the highest seq per (currency, timestamp).
 
@@ -122,8 +126,11 @@ def upsert_ticks(
     correction may be filed under another day than the row it replaces).
     The batch and the merged days are staged in a fresh folder under
     ``staging`` (removed again at the end) so the store is never read and
-    rewritten by the same stage and the merge is replayable. Returns the touched dates: those of the new
-    ticks and of the stored rows they replaced.
+    rewritten by the same stage and the merge is replayable. Returns the
+    touched dates: those of the new ticks and of the stored rows they
+    replaced. ``before_write(touched)`` runs before the store changes, so a
+    caller can record which days a batch touches before that information is
+    overwritten.
     """
     own = f"{staging.rstrip('/')}/upsert-{uuid.uuid4().hex}"
     batch_path = f"{own}/batch"
@@ -131,8 +138,10 @@ def upsert_ticks(
     dedupe_ticks(new_ticks).select(*TICK_ORDER).write.mode("overwrite").parquet(batch_path)
     batch = read_ticks(spark, batch_path)
     if not path_exists(spark, store_path):
-        write_store(batch, store_path)
         dates = [r[0] for r in batch.select("date").distinct().collect()]
+        if before_write is not None:
+            before_write(dates)
+        write_store(batch, store_path)
         remove_own(spark, own)
         return dates
     span = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
@@ -165,6 +174,8 @@ def upsert_ticks(
     merged.select(*TICK_ORDER).write.mode("overwrite").parquet(merged_path)
     merged = read_ticks(spark, merged_path)
     kept_days = {r[0] for r in merged.select("date").distinct().collect()}
+    if before_write is not None:
+        before_write(touched)
     write_store(merged, store_path, replace_days=True)
     emptied = [d for d in rewrite if d not in kept_days]
     if emptied:

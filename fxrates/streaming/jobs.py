@@ -19,6 +19,7 @@ from fxrates.plans.forecasting import refresh_forecasts
 from fxrates.plans.ingest import append_ingest, ingest_payloads
 from fxrates.sources.payloads import decode_comparison_payloads, normalize_ticks
 from fxrates.sources.store import clear_partitions, read_ticks, write_by_load
+from fxrates.workspace import path_exists
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -43,6 +44,12 @@ def _load(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
+def _read_days(spark: SparkSession, path: str) -> list:
+    if not path_exists(spark, path):
+        return []
+    return [r[0] for r in spark.read.schema("date date").parquet(path).collect()]
+
+
 def _start(stream: DataFrame, fn, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(fn)
@@ -66,17 +73,30 @@ def start_ingest(
     """Keep the tick store upserted from a payload stream (quarantining refusals).
 
     ``on_batch(spark, touched_dates, batch_id)`` runs after each upsert, for
-    jobs that refresh derived tables from the touched days.
+    jobs that refresh derived tables from the touched days. The touched days
+    of each micro-batch are recorded under ``staging_root`` before the store
+    changes, so a batch replayed after a failure between the upsert and the
+    refresh still refreshes every day the first attempt touched.
     """
 
     def step(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         staging = f"{staging_root}/{_load(batch_id)}-{uuid.uuid4().hex}"
+        log = f"{staging_root}/touched/{_load(batch_id)}"
+        recorded = set(_read_days(spark, log))
+
+        def record(touched: list) -> None:
+            days = sorted(set(touched) | recorded, key=lambda d: (d is None, d))
+            spark.createDataFrame([(d,) for d in days], "date date").write.mode(
+                "overwrite"
+            ).parquet(log)
+
         touched = ingest_payloads(
-            spark, df, store_path, quarantine_path, staging, tz, load=_load(batch_id)
+            spark, df, store_path, quarantine_path, staging, tz,
+            load=_load(batch_id), before_write=record,
         )
         if on_batch is not None:
-            on_batch(spark, touched, batch_id)
+            on_batch(spark, sorted(set(touched) | recorded, key=lambda d: (d is None, d)), batch_id)
 
     return _start(payloads, step, checkpoint, trigger, "ingest")
 
