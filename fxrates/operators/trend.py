@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 30
@@ -57,6 +57,16 @@ def earliest_date(df: DataFrame, col: str = "first_date") -> Column:
     return df.select(F.min(col)).scalar()
 
 
+def _earliest_over_currencies() -> Column:
+    """Earliest first_date across the rows of a per-currency table.
+
+    Used on tables with one row per currency, so the single-partition window
+    moves a few hundred rows; a scalar subquery would instead re-run the
+    whole per-currency aggregate (scan and dedupe) a second time.
+    """
+    return F.min("first_date").over(Window.partitionBy())
+
+
 def with_day_index(usable: DataFrame) -> DataFrame:
     """Each usable tick with days_since_start = stored date - earliest stored date."""
     per_currency = usable.groupBy("currency").agg(F.min("date").alias("first_date"))
@@ -74,7 +84,7 @@ def series_bounds(usable: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.count("*").alias("ticks"),
     )
-    d0 = earliest_date(per_currency)
+    d0 = _earliest_over_currencies()
     return per_currency.select(
         "currency",
         "first_date",
@@ -87,7 +97,7 @@ def series_bounds(usable: DataFrame) -> DataFrame:
 def fit_trend(usable: DataFrame) -> DataFrame:
     """Slope, intercept (against d0), n, first and last index and d0 per currency."""
     lines = fit_lines(usable)
-    with_origin = lines.withColumn("d0", earliest_date(lines))
+    with_origin = lines.withColumn("d0", _earliest_over_currencies())
     mean_index = F.col("mean_x") - F.unix_date("d0")
     return with_origin.select(
         "currency",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxrates.operators.asof import latest_at_or_before
@@ -76,7 +76,9 @@ def latest_per_currency(usable: DataFrame) -> DataFrame:
 def stale_currencies(usable: DataFrame, threshold_hours: float = 24) -> DataFrame:
     """Currencies whose newest quote lags the store's newest by over ``threshold_hours``."""
     latest = latest_per_currency(usable)
-    store_max = latest.select(F.max("timestamp")).scalar()
+    # One row per currency: a single-partition window over it is cheap, while
+    # a scalar subquery would recompute the latest ticks from the store.
+    store_max = F.max("timestamp").over(Window.partitionBy())
     lag = (F.unix_micros(store_max) - F.unix_micros("timestamp")) / 3.6e9
     return latest.select(
         "currency", F.col("timestamp").alias("last_timestamp"), lag.alias("lag_hours")
