@@ -215,3 +215,45 @@ def test_daily_forecast_replaces_only_its_run(spark, scratch):
     assert daily_forecast(spark, store, fc, dt.date(2024, 1, 9)) is False
     assert daily_forecast(spark, store, fc, dt.date(2024, 1, 1)) is True
     assert snapshot(read_forecasts(spark, fc)) == before
+
+
+def test_replayed_batch_refreshes_days_touched_before_a_failure(spark, scratch):
+    store, fc = f"{scratch}/ticks", f"{scratch}/fc"
+    old = spark.createDataFrame(
+        [("IDR", 1.0, dt.datetime(2024, 1, 1, 0), dt.date(2024, 1, 2), 1)],
+        "currency string, rate double, timestamp timestamp, date date, seq bigint",
+    )
+    upsert_ticks(spark, old, store, f"{scratch}/s0")
+    stale = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), dt.date(2024, 1, 3), "IDR", 1.0)], schemas.FORECAST
+    )
+    write_forecast(stale, fc)
+    landing = f"{scratch}/landing"
+    # Seq 3 re-quotes 2024-01-01 00:00, a quote stored under 2024-01-02.
+    land(landing, "0000", BATCHES[2])
+    calls = []
+
+    def flaky(spark_, touched, batch_id):
+        calls.append(sorted(touched))
+        if len(calls) == 1:
+            raise RuntimeError("made-up failure after the upsert, for the test")
+        from fxrates.plans.forecasting import refresh_forecasts
+
+        refresh_forecasts(spark_, store, fc, touched)
+
+    def run():
+        source = jobs.landed_stream(spark, landing, schemas.QUOTE_PAYLOAD)
+        q = jobs.start_ingest(source, store, f"{scratch}/q", f"{scratch}/ck", f"{scratch}/st", on_batch=flaky)
+        try:
+            q.awaitTermination()
+        except Exception:
+            pass
+        return q
+
+    run()
+    run()
+    assert calls[0] == calls[1] == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    rows = read_forecasts(spark, fc).collect()
+    assert {r.run_date for r in rows} == {dt.date(2024, 1, 1), dt.date(2024, 1, 2)}
+    assert {r.forecasted_rate for r in rows if r.run_date == dt.date(2024, 1, 1)} == {15505.0}
+    assert {r.forecasted_rate for r in rows if r.run_date == dt.date(2024, 1, 2)} == {1.0}
