@@ -118,6 +118,7 @@ def upsert_ticks(
     store_path: str,
     staging: str,
     before_write: Callable[[list], None] | None = None,
+    filing_slack_days: int | None = None,
 ) -> list:
     """Merge new ticks into a store keeping the highest seq per (currency, timestamp).
 
@@ -131,6 +132,12 @@ def upsert_ticks(
     replaced. ``before_write(touched)`` runs before the store changes, so a
     caller can record which days a batch touches before that information is
     overwritten.
+
+    By default the probe for stored versions of the batch's quotes opens every
+    day folder (filtered by the batch's time range inside each file), since a
+    quote may be filed under any day. A store whose filed day never differs
+    from the quote's UTC day by more than ``filing_slack_days`` can pass that
+    bound, and the probe then only lists the day folders around the batch.
     """
     own = f"{staging.rstrip('/')}/upsert-{uuid.uuid4().hex}"
     batch_path = f"{own}/batch"
@@ -149,8 +156,17 @@ def upsert_ticks(
         remove_own(spark, own)
         return []
     store = read_ticks(spark, store_path)
+    probe = store.where(F.col("timestamp").between(F.lit(span[0]), F.lit(span[1])))
+    if filing_slack_days is not None:
+        slack = dt.timedelta(days=filing_slack_days)
+        probe = probe.where(
+            F.col("date").between(
+                F.lit(span[0].date() - slack - dt.timedelta(days=1)),
+                F.lit(span[1].date() + slack + dt.timedelta(days=1)),
+            )
+        )
     matches = (
-        store.where(F.col("timestamp").between(F.lit(span[0]), F.lit(span[1])))
+        probe
         .select("currency", "timestamp", "date", F.col("seq").alias("old_seq"))
         .join(
             batch.select("currency", "timestamp", F.col("seq").alias("new_seq")),

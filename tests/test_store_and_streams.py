@@ -257,3 +257,22 @@ def test_replayed_batch_refreshes_days_touched_before_a_failure(spark, scratch):
     assert {r.run_date for r in rows} == {dt.date(2024, 1, 1), dt.date(2024, 1, 2)}
     assert {r.forecasted_rate for r in rows if r.run_date == dt.date(2024, 1, 1)} == {15505.0}
     assert {r.forecasted_rate for r in rows if r.run_date == dt.date(2024, 1, 2)} == {1.0}
+
+
+def test_bounded_probe_gives_the_same_store(spark, scratch):
+    old = spark.createDataFrame(
+        [("IDR", 1.0, dt.datetime(2024, 1, 1, 23), dt.date(2024, 1, 2), 1),
+         ("EUR", 2.0, dt.datetime(2024, 3, 1, 5), dt.date(2024, 3, 1), 2)],
+        "currency string, rate double, timestamp timestamp, date date, seq bigint",
+    )
+    new = spark.createDataFrame(
+        [("IDR", 3.0, dt.datetime(2024, 1, 1, 23), dt.date(2024, 1, 1), 9)], old.schema
+    )
+    results = []
+    for slack in (None, 1):
+        store = f"{scratch}/ticks-{slack}"
+        upsert_ticks(spark, old, store, f"{scratch}/a-{slack}")
+        upsert_ticks(spark, new, store, f"{scratch}/b-{slack}", filing_slack_days=slack)
+        results.append(snapshot(read_ticks(spark, store)))
+    assert results[0] == results[1]
+    assert len(results[0]) == 2
