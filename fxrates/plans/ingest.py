@@ -22,6 +22,7 @@ def ingest_payloads(
     tz: str = "UTC",
     load: str | None = None,
     before_write=None,
+    filing_slack_days: int | None = None,
 ) -> list:
     """Decode, validate and upsert a batch of payloads; quarantine refusals.
 
@@ -29,14 +30,16 @@ def ingest_payloads(
     quote wins, untouched days stay as they are); refused payloads and
     entries go to ``quarantine_path`` under load ``load`` together with their
     reason. Replaying the same batch leaves both unchanged. Returns the
-    touched dates; ``before_write`` is passed to
+    touched dates; ``before_write`` and ``filing_slack_days`` are passed to
     :func:`fxrates.sources.store.upsert_ticks`.
     """
     load = load or uuid.uuid4().hex
     classified = classify_payloads(payloads, tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_by_load(refusals(classified), quarantine_path, load)
-        return upsert_ticks(spark, good_ticks(classified), store_path, staging, before_write)
+        return upsert_ticks(
+            spark, good_ticks(classified), store_path, staging, before_write, filing_slack_days
+        )
     finally:
         classified.unpersist()
 
