@@ -8,9 +8,10 @@ instead, and every window is bounded:
    each event takes the last tick at or before it (a tick at the same
    instant counts);
 2. for an event with no earlier tick in its hour, the last tick of the
-   nearest earlier hour comes from one summary row per (currency, hour)
-   that has ticks, ordered along the currency. That window holds one row
-   per hour of the calendar, not one per tick.
+   nearest earlier hour comes from one row per (currency, hour) that has
+   ticks (the hour's last tick, read off the same window), ordered along
+   the currency. That window holds one row per hour of the calendar, not
+   one per tick.
 """
 
 from __future__ import annotations
@@ -34,56 +35,63 @@ def latest_at_or_before(
     ticks: DataFrame,
     at: str,
     key: list[str],
-    hourly: DataFrame | None = None,
 ) -> DataFrame:
     """Attach stored_rate and stored_at, the latest tick at or before ``events[at]``.
 
     ``events`` needs ``currency``, the instant column ``at`` and the columns
     in ``key`` that identify an event; ``ticks`` needs currency, timestamp
-    and a non-NULL rate. Events with no earlier tick are dropped. ``hourly``
-    may be a precomputed :func:`hourly_last_ticks` of ``ticks`` (a stream
-    over a static store reuses one).
+    and a non-NULL rate, with one tick per (currency, timestamp). Events with
+    no earlier tick are dropped. Events and ticks go through one window over
+    (currency, UTC hour); both the in-hour answer and each hour's last tick
+    come from that window, so the ticks are read once.
     """
-    hourly = hourly if hourly is not None else hourly_last_ticks(ticks)
     ids = list(dict.fromkeys([*key, "currency"]))
     ev = events.withColumn("_hour", utc_hour(F.col(at)))
-    ev_keys = ev.select(*ids, F.col(at).alias("_t"), "_hour", F.lit(1).alias("_kind"))
-    tk = ticks.select(
+    ev_rows = ev.select(*ids, F.col(at).alias("_t"), "_hour", F.lit(1).alias("_kind"))
+    for c in ids:
+        ev_rows = ev_rows.where(F.col(c).isNotNull())
+    tk_rows = ticks.select(
         "currency",
         F.col("timestamp").alias("_t"),
         utc_hour(F.col("timestamp")).alias("_hour"),
         F.col("rate").alias("_rate"),
         F.lit(0).alias("_kind"),
     )
-    both = ev_keys.unionByName(tk, allowMissingColumns=True)
-    inside = Window.partitionBy("currency", "_hour").orderBy("_t", "_kind").rowsBetween(
-        Window.unboundedPreceding, 0
+    # The explicit hour filter matches what the joins below infer, so both
+    # uses of the window share one plan and the ticks are shuffled once.
+    both = ev_rows.unionByName(tk_rows, allowMissingColumns=True).where(
+        F.col("_hour").isNotNull() & F.col("currency").isNotNull()
     )
+    hour = Window.partitionBy("currency", "_hour")
+    upto = hour.orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     tick_t = F.when(F.col("_kind") == 0, F.col("_t"))
-    same_hour = both.select(
+    tick_rate = F.when(F.col("_kind") == 0, F.col("_rate"))
+    win = both.select(
         *ids,
         "_hour",
         "_kind",
-        F.last(tick_t, ignorenulls=True).over(inside).alias("_in_ts"),
-        F.last(F.when(F.col("_kind") == 0, F.col("_rate")), ignorenulls=True).over(inside).alias("_in_rate"),
-    ).where(F.col("_kind") == 1).drop("_kind")
-
-    event_hours = ev.select("currency", "_hour").distinct().select(
-        "currency", F.col("_hour").alias("hour"), F.lit(0).alias("_kind")
+        "_t",
+        F.last(tick_t, ignorenulls=True).over(upto).alias("_in_ts"),
+        F.last(tick_rate, ignorenulls=True).over(upto).alias("_in_rate"),
+        F.max(tick_t).over(hour).alias("_last_ts"),
+    )
+    same_hour = win.where(F.col("_kind") == 1).drop("_kind", "_t")
+    summaries = win.where((F.col("_kind") == 0) & (F.col("_t") == F.col("_last_ts"))).select(
+        "currency", "_hour", F.col("_t").alias("last_ts"), F.col("_in_rate").alias("last_rate"),
+        F.lit(1).alias("_k"),
     )
-    summaries = hourly.select("currency", "hour", "last_ts", "last_rate", F.lit(1).alias("_kind"))
-    along = Window.partitionBy("currency").orderBy("hour", "_kind").rowsBetween(
+    event_hours = ev.select("currency", "_hour").distinct().withColumn("_k", F.lit(0))
+    along = Window.partitionBy("currency").orderBy("_hour", "_k").rowsBetween(
         Window.unboundedPreceding, 0
     )
     earlier = event_hours.unionByName(summaries, allowMissingColumns=True).select(
         "currency",
-        F.col("hour").alias("_hour"),
-        "_kind",
+        "_hour",
+        "_k",
         F.last("last_ts", ignorenulls=True).over(along).alias("_out_ts"),
         F.last("last_rate", ignorenulls=True).over(along).alias("_out_rate"),
-    ).where(F.col("_kind") == 0).drop("_kind")
-
-    joined = ev.join(same_hour, [*ids, "_hour"]).join(
+    ).where(F.col("_k") == 0).drop("_k")
+    joined = ev.join(same_hour.drop("_last_ts"), [*ids, "_hour"]).join(
         earlier, ["currency", "_hour"], "left"
     )
     stored_at = F.coalesce("_in_ts", "_out_ts")

@@ -202,37 +202,44 @@ def ewma_daily_close(closes: DataFrame, alpha: float = 0.2) -> DataFrame:
 def tick_returns(usable: DataFrame) -> DataFrame:
     """Log return of every positive tick against the previous one of its currency.
 
-    The previous tick is found inside the same UTC hour by a window, or else
-    as the last tick of the nearest earlier hour with ticks, taken from one
-    summary row per (currency, hour).
+    Ticks are ordered inside each (currency, UTC hour) by a window, which
+    gives the previous tick for all but the first tick of an hour. For those,
+    only the first and last tick of every hour are ordered along the
+    currency (at most two rows per hour, so bounded by the calendar, not by
+    the data), where the row before an hour's first tick is the last tick of
+    the nearest earlier hour. The two results are unioned, so the ticks are
+    scanned and deduplicated once.
     """
     ticks = usable.where(F.col("rate") > 0).select(
         "currency", "timestamp", "rate", utc_hour(F.col("timestamp")).alias("hour")
     )
     inside = Window.partitionBy("currency", "hour").orderBy("timestamp")
-    ticks = ticks.select(
-        "*",
+    ordered = ticks.select(
+        "currency",
+        "timestamp",
+        "rate",
         F.lag("timestamp").over(inside).alias("prev_ts_in"),
         F.lag("rate").over(inside).alias("prev_rate_in"),
+        F.lead("timestamp").over(inside).alias("next_ts_in"),
     )
-    hours = ticks.groupBy("currency", "hour").agg(
-        F.max("timestamp").alias("last_ts"), F.max_by("rate", "timestamp").alias("last_rate")
-    )
-    along = Window.partitionBy("currency").orderBy("hour")
-    hours = hours.select(
+    within = ordered.where(F.col("prev_ts_in").isNotNull()).select(
         "currency",
-        "hour",
-        F.lag("last_ts").over(along).alias("prev_ts_out"),
-        F.lag("last_rate").over(along).alias("prev_rate_out"),
-    )
-    joined = ticks.join(hours, ["currency", "hour"])
-    prev_ts = F.coalesce("prev_ts_in", "prev_ts_out")
-    prev_rate = F.when(F.col("prev_ts_in").isNotNull(), F.col("prev_rate_in")).otherwise(
-        F.col("prev_rate_out")
+        "timestamp",
+        "rate",
+        F.col("prev_ts_in").alias("prev_timestamp"),
+        F.col("prev_rate_in").alias("prev_rate"),
     )
-    out = joined.select(
-        "currency", "timestamp", "rate", prev_ts.alias("prev_timestamp"), prev_rate.alias("prev_rate")
-    ).where(F.col("prev_timestamp").isNotNull())
+    along = Window.partitionBy("currency").orderBy("timestamp")
+    edges = ordered.where(F.col("prev_ts_in").isNull() | F.col("next_ts_in").isNull())
+    across = edges.select(
+        "currency",
+        "timestamp",
+        "rate",
+        "prev_ts_in",
+        F.lag("timestamp").over(along).alias("prev_timestamp"),
+        F.lag("rate").over(along).alias("prev_rate"),
+    ).where(F.col("prev_ts_in").isNull() & F.col("prev_timestamp").isNotNull()).drop("prev_ts_in")
+    out = within.unionByName(across)
     return out.select(
         "*",
         F.ln(F.col("rate") / F.col("prev_rate")).alias("log_return"),

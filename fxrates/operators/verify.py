@@ -168,13 +168,13 @@ RECONCILE_COLUMNS = [
 ]
 
 
-def reconcile_history(feed: DataFrame, usable: DataFrame, hourly: DataFrame | None = None) -> DataFrame:
+def reconcile_history(feed: DataFrame, usable: DataFrame) -> DataFrame:
     """Every snapshot entry against the latest non-zero usable tick at or before fetch time."""
     entries = feed.where(F.col("rate").isNotNull() & (F.col("rate") != 0)).select(
         "seq", "fetched_at", "currency", F.col("rate").alias("feed_rate")
     )
     ticks = usable.where(F.col("rate") != 0).select("currency", "timestamp", "rate")
-    matched = latest_at_or_before(entries, ticks, "fetched_at", ["seq", "currency"], hourly)
+    matched = latest_at_or_before(entries, ticks, "fetched_at", ["seq", "currency"])
     diff = F.abs(F.col("feed_rate") - F.col("stored_rate"))
     age = F.floor(
         (F.unix_micros("fetched_at") - F.unix_micros("stored_at")) / F.lit(1_000_000)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fxrates import schemas
-from fxrates.operators.asof import hourly_last_ticks
 from fxrates.operators.bars import daily_ohlc
 from fxrates.operators.verify import latest_per_currency, reconcile_history
 from fxrates.operators.versions import usable_ticks
@@ -313,21 +312,19 @@ def start_reconcile(
 ) -> StreamingQuery:
     """Reconcile each arriving feed snapshot with a static store, appending rows once.
 
-    The store's usable non-zero ticks and their hourly summaries are written
-    once under ``staging_root`` and reused by every micro-batch.
+    The store's usable non-zero ticks are written once under ``staging_root``
+    and reused by every micro-batch.
     """
     spark = snapshots.sparkSession
     usable = usable_ticks(read_ticks(spark, store_path), compacted=True).where(F.col("rate") != 0)
     ticks_path = f"{staging_root}/ticks"
-    hourly_path = f"{staging_root}/hourly"
     usable.write.mode("overwrite").parquet(ticks_path)
     ticks = spark.read.parquet(ticks_path)
-    hourly_last_ticks(ticks).write.mode("overwrite").parquet(hourly_path)
 
     def step(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         feed = decode_comparison_payloads(df)
-        rows = reconcile_history(feed, s.read.parquet(ticks_path), s.read.parquet(hourly_path))
+        rows = reconcile_history(feed, s.read.parquet(ticks_path))
         write_by_load(rows, out_path, _load(batch_id))
 
     return _start(snapshots, step, checkpoint, trigger, "reconcile")
