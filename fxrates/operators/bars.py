@@ -51,7 +51,9 @@ def hourly_last_rate(usable: DataFrame) -> DataFrame:
 
 def missing_hours(usable: DataFrame) -> DataFrame:
     """UTC hours without a quote between each currency's first and last quote."""
-    hours = usable.select("currency", utc_hour(F.col("timestamp")).alias("hour"))
+    hours = usable.select("currency", utc_hour(F.col("timestamp")).alias("hour")).where(
+        F.col("hour").isNotNull()
+    )
     present = hours.distinct()
     span = hours.groupBy("currency").agg(
         F.min("hour").alias("first"), F.max("hour").alias("last")

@@ -103,7 +103,7 @@ def out_of_order_ticks(ticks: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
     """
     rows = drop_exact_repeats(
         ticks.where(F.col("currency").isNotNull() & F.col("timestamp").isNotNull())
-    ).withColumn("bucket", F.floor(F.col("seq") / bucket))
+    ).withColumn("bucket", F.floor(F.col("seq") / bucket)).where(F.col("bucket").isNotNull())
     from pyspark.sql import Window
 
     inside = Window.partitionBy("currency", "bucket").orderBy("seq").rowsBetween(
