@@ -64,7 +64,9 @@ def superseded_ticks(ticks: DataFrame) -> DataFrame:
     Returns currency, timestamp, old_seq, old_rate, new_seq, new_rate and
     change = new_rate - old_rate (NULL or NaN when a rate is).
     """
-    rows = drop_exact_repeats(ticks)
+    # seq is never NULL in a store; saying so here also lets both uses of
+    # ``rows`` plan alike, so the distinct rows are shuffled once.
+    rows = drop_exact_repeats(ticks.where(F.col("seq").isNotNull()))
     winners = rows.groupBy(*KEY).agg(
         F.max("seq").alias("new_seq"),
         F.max_by("rate", "seq").alias("new_rate"),
