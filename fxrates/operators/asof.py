@@ -22,14 +22,6 @@ from pyspark.sql import functions as F
 from fxrates.functions import utc_hour
 
 
-def hourly_last_ticks(ticks: DataFrame) -> DataFrame:
-    """currency, hour, last_ts, last_rate: the latest tick of each (currency, UTC hour)."""
-    return ticks.groupBy("currency", utc_hour(F.col("timestamp")).alias("hour")).agg(
-        F.max("timestamp").alias("last_ts"),
-        F.max_by("rate", "timestamp").alias("last_rate"),
-    )
-
-
 def latest_at_or_before(
     events: DataFrame,
     ticks: DataFrame,
