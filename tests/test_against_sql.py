@@ -85,6 +85,7 @@ STORE_CASES = {
     "compact_store": (tables.compact_store, versions_sql.DEDUPE_TICKS, ["currency", "timestamp"]),
     "ingest_payloads": (tables.ingest_payloads, jobs_sql.INGEST_PAYLOADS, ["currency", "timestamp"]),
     "daily_forecast": (tables.daily_forecast, jobs_sql.DAILY_FORECAST, ["run_date", "currency", "date"]),
+    "append_ingest": (tables.append_ingest, jobs_sql.APPEND_INGEST, None),
 }
 
 
@@ -98,8 +99,11 @@ def test_query_matches_sql(spark, name, dataset):
     assert_same_rows(fn(spark, folder), duck(folder), sql, key)
 
 
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STORE_CASES))
-def test_store_job_matches_sql(spark, name):
-    folder = data_dir("sf0.001")
+def test_store_job_matches_sql(spark, name, dataset):
+    folder = data_dir(dataset)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} not present")
     fn, sql, key = STORE_CASES[name]
     assert_same_rows(fn(spark, folder), duck(folder), sql, key)
