@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxrates.llm import packing, token_files
+from fxrates.llm import packing, similarity_join, token_files
 from fxrates.llm.tokens import tokenizer_file
 from fxrates.workspace import new_work_dir
 
@@ -27,3 +27,8 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_file())
     return token_files.token_digest(token_files.read_token_files(spark, path))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word shingles."""
+    return similarity_join.similar_documents(_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
