@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxrates.llm import packing, similarity_join, token_files
+from fxrates.llm import decontamination, packing, similarity_join, token_files
 from fxrates.llm.tokens import tokenizer_file
 from fxrates.workspace import new_work_dir
 
@@ -32,3 +32,9 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return similarity_join.similar_documents(_table(spark, tables_dir, "documents"), shingle_words=3, percent=90)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the words that occur in ten-word windows of benchmark items."""
+    docs, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return decontamination.contaminated_words(docs, benchmark).drop("hit_words")
