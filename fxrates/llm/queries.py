@@ -7,8 +7,18 @@ and its siblings whole and returns the operator's result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fxrates.llm import decontamination, packing, similarity_join, token_files
+from fxrates.llm import (
+    decontamination,
+    embedding_dedup,
+    licenses,
+    line_dedup,
+    packing,
+    similarity_join,
+    token_files,
+    toxicity,
+)
 from fxrates.llm.tokens import tokenizer_file
 from fxrates.workspace import new_work_dir
 
@@ -38,3 +48,27 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the words that occur in ten-word windows of benchmark items."""
     docs, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     return decontamination.contaminated_words(docs, benchmark).drop("hit_words")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of 50 words or more that earlier ones already hold."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of documents that resemble a known licence notice."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of one label with a cosine of 0.93 or more, in groups."""
+    return embedding_dedup.near_duplicates(_table(spark, tables_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
