@@ -15,6 +15,7 @@ from fxrates.llm import (
     licenses,
     line_dedup,
     packing,
+    quality,
     similarity_join,
     token_files,
     toxicity,
@@ -72,3 +73,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document and whether it is good enough to keep."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.score_quality(docs, quality.fit_quality(docs)).drop("text")
