@@ -178,10 +178,11 @@ def fit_quality(docs: DataFrame, fit_documents: int = 20_000) -> Model:
     return _fit(row, np.array(feature.flatten()), np.array(share.flatten()), np.array(table["prose"]))
 
 
-def score_quality(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+def score_quality(docs: DataFrame, model: Model, threshold: float = 0.25) -> DataFrame:
     """All rows and columns of ``docs`` with ``quality`` (0 to 1) and ``kept`` (it reaches ``threshold``).
 
-    Null and empty texts have quality 0. Columns of these names in ``docs`` are replaced.
+    The threshold rejects only what is clearly junk. Null and empty texts have
+    quality 0. Columns of these names in ``docs`` are replaced.
     """
     docs = docs.drop("quality", "kept").withColumn("text", F.col("text").cast("string"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

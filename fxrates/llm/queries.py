@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fxrates.llm import (
     decontamination,
     embedding_dedup,
+    language_model,
     licenses,
     line_dedup,
     packing,
@@ -79,3 +80,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document and whether it is good enough to keep."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality.score_quality(docs, quality.fit_quality(docs)).drop("text")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    scores = language_model.score_texts(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
