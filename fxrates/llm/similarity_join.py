@@ -86,9 +86,11 @@ def _sets(docs: DataFrame, k: int, percent: int | None) -> DataFrame:
 
 def _may_link(sets: DataFrame, percent: int) -> DataFrame:
     """One document for each distinct set that may be similar to another one."""
-    each = sets.where("n_shingles > 0").select("doc_id", "n_shingles", "d1", "d2", F.explode("shingles").alias("s"))
-    shared = each.groupBy("s").agg(F.min("d1").alias("low"), F.max("d1").alias("high")).where("low <> high").select("s")
-    counts = each.join(shared, "s").groupBy("n_shingles", "d1", "d2", "doc_id").agg(F.count("*").alias("shared"))
+    each = sets.where("n_shingles > 0")
+    shared = each.select("d1", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("d1").alias("low"), F.max("d1").alias("high"))
+    # The many rows of this join carry two numbers only; sizes come back afterwards.
+    each = each.select("doc_id", F.explode("shingles").alias("s")).join(shared.where("low <> high").select("s"), "s")
+    counts = each.groupBy("doc_id").agg(F.count("*").alias("shared")).join(sets.drop("shingles"), "doc_id")
     smallest = F.ceil(percent * F.col("n_shingles") / 100)  # size of the smallest set similar to this one
     enough = counts.where(F.col("shared") >= F.floor((_prefix(smallest, percent) + 1) / 2))
     return enough.groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
