@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,7 +124,8 @@ def _rare_sums(docs: DataFrame, counted: DataFrame, known: Vocabulary) -> DataFr
     ranges = counted.count()
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, size=4 * CHUNK_BYTES):
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(in_chunks(batches, size=4 * CHUNK_BYTES), first):
             ids, rows, tokens, done = batch["doc_id"].to_numpy(), [], [], 0
             for part in in_chunks(iter([batch])):
                 words, offsets = _tokens(part["text"])
@@ -135,26 +137,31 @@ def _rare_sums(docs: DataFrame, counted: DataFrame, known: Vocabulary) -> DataFr
             order = np.argsort(_range(token, ranges), kind="stable")
             row, token = row[order].astype(np.uint32), token[order]
             cut = np.searchsorted(_range(token, ranges), np.arange(ranges + 1))
-            columns = [pa.array(np.arange(ranges)), pa.array([ids.tobytes()] * ranges, pa.binary())]
+            columns = [pa.array(np.arange(ranges)), pa.array(np.full(ranges, block)), pa.array([ids.tobytes(), *[b""] * (ranges - 1)], pa.binary())]
             columns += [pa.array([x[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()) for x in (row, token)]
-            yield pa.RecordBatch.from_arrays(columns, names=["part", "ids", "row", "token"])
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "ids", "row", "token"])
 
     def look_up(uses: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         keys, n = (np.concatenate([np.zeros(0, t), *(_numbers(x, t) for x in counts[c])]) for c, t in (("keys", np.uint64), ("counts", np.int64)))
         out = []
-        for ids, row, token in zip(uses["ids"], uses["row"], uses["token"]):
-            ids, row, token = _numbers(ids, np.int64), _numbers(row, np.uint32), _numbers(token, np.uint64)
+        for block, ids, row, token in zip(uses["block"], uses["ids"], uses["row"], uses["token"]):
+            row, token = _numbers(row, np.uint32), _numbers(token, np.uint64)
             place = np.minimum(np.searchsorted(keys, token), max(len(keys) - 1, 0))
             seen = keys[place] == token if len(keys) else np.zeros(len(token), bool)
-            c = np.where(seen, n[place] if len(keys) else 0, 0)
-            used = np.bincount(row, minlength=len(ids)) > 0
-            logs, hits = np.bincount(row, np.log10(c + ADDED), len(ids)), np.bincount(row, seen, len(ids))
-            out.append(pd.DataFrame({"doc_id": ids[used], "logs": logs[used], "seen": hits[used].astype(np.int64)}))
-        return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "logs": [], "seen": []})
-
-    uses = docs.select("doc_id", "text").mapInArrow(rare, "part bigint, ids binary, row binary, token binary").groupBy("part")
-    found = uses.cogroup(counted.groupBy("part")).applyInPandas(look_up, "doc_id bigint, logs double, seen bigint")
-    return found.groupBy("doc_id").agg(F.sum("logs").alias("logs"), F.sum("seen").alias("seen"))
+            logs = np.log10(np.where(seen, n[place] if len(keys) else 0, 0) + ADDED)
+            used, at = np.unique(row, return_inverse=True)
+            sums = np.bincount(at, logs, len(used)), np.bincount(at, seen, len(used)).astype(np.uint32)
+            out.append((block, ids, used.tobytes(), *(x.tobytes() for x in sums)))
+        return pd.DataFrame(out, columns=["block", "ids", "row", "logs", "seen"])
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        ids = _numbers(max(parts["ids"], key=len), np.int64)
+        row, logs, seen = (np.concatenate([_numbers(x, t) for x in parts[c]]) for c, t in (("row", np.uint32), ("logs", np.float64), ("seen", np.uint32)))
+        return pd.DataFrame({"doc_id": ids, "logs": np.bincount(row, logs, len(ids)), "seen": np.bincount(row, seen, len(ids)).astype(np.int64)})
+
+    uses = docs.select("doc_id", "text").mapInArrow(rare, "part bigint, block bigint, ids binary, row binary, token binary").groupBy("part")
+    found = uses.cogroup(counted.groupBy("part")).applyInPandas(look_up, "block bigint, ids binary, row binary, logs binary, seen binary")
+    return found.groupBy("block").applyInPandas(add, "doc_id bigint, logs double, seen bigint")
 
 
 @dataclass
