@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # JSON number grammar (RFC 8259): optional minus, integer part without leading
 # zeros, optional fraction, optional exponent.
-JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def json_number(text: Column) -> Column:

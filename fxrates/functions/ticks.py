@@ -16,4 +16,4 @@ def usable_rate(x: Column) -> Column:
 
 def is_iso_code(code: Column) -> Column:
     """Exactly three upper-case ASCII letters."""
-    return code.rlike(r"^[A-Z]{3}$")
+    return code.rlike(r"^[A-Z]{3}\z")

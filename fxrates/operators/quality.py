@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxrates.functions import is_iso_code, utc_day
-from fxrates.sources.payloads import classify_payloads, parse_rate_payloads
+from fxrates.sources.payloads import FIRST_EPOCH, LAST_EPOCH, classify_payloads, parse_rate_payloads
 
 
 def tick_quality_profile(ticks: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def rejection_summary(payloads: DataFrame) -> DataFrame:
 
 def payload_latency_quantiles(payloads: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 delivery latency per UTC quote day."""
-    parsed = parse_rate_payloads(payloads).where(F.col("epoch").isNotNull())
+    parsed = parse_rate_payloads(payloads).where(F.col("epoch").between(FIRST_EPOCH, LAST_EPOCH))
     latency = (F.unix_micros("received_at") - F.col("epoch") * 1_000_000) / 1e6
     q = F.percentile_approx(latency, [0.5, 0.9, 0.99], accuracy)
     day = utc_day(F.timestamp_seconds("epoch"))

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxrates import schemas
 from fxrates.operators.trend import forecast_by_run_date
 from fxrates.operators.versions import usable_ticks
-from fxrates.sources.store import read_ticks, write_forecast
+from fxrates.sources.store import clear_partitions, read_forecasts, read_ticks, write_forecast
+from fxrates.workspace import path_exists
 
 
 def training_days(run_dates: list[dt.date], lookback_days: int = 1) -> list[dt.date]:
@@ -84,8 +86,14 @@ def refresh_forecasts(
     forecast_path: str,
     run_dates: list,
     lookback_days: int = 1,
+    originals: str | None = None,
 ) -> None:
-    """Rerun the daily forecast of several run dates in one job (used after an upsert)."""
+    """Rerun the daily forecast of several run dates in one job (used after an upsert).
+
+    With ``originals``, a folder of this job's own, each run date's stored rows
+    are kept there before their first rewrite and restored when the run date has
+    no usable ticks any more.
+    """
     days = sorted(d for d in run_dates if d is not None)
     if not days:
         return
@@ -93,5 +101,35 @@ def refresh_forecasts(
     ticks = read_ticks(spark, store_path).where(F.col("date").isin(needed))
     usable = usable_ticks(ticks, compacted=True)
     present = [r[0] for r in usable.where(F.col("date").isin(days)).select("date").distinct().collect()]
+    if originals:
+        _keep_originals(spark, forecast_path, originals, days)
     if present:
         write_forecast(run_forecasts(usable, present, lookback_days), forecast_path)
+    emptied = [d for d in days if d not in present]
+    if originals and emptied:
+        _restore_originals(spark, forecast_path, originals, emptied)
+
+
+def _keep_originals(spark: SparkSession, forecast_path: str, originals: str, days: list) -> None:
+    """Copy the run dates' stored rows, unless an earlier call did so before a rewrite."""
+    noted = f"{originals}/days"
+    known = set()
+    if path_exists(spark, noted):
+        known = {r[0] for r in spark.read.schema("run_date date").parquet(noted).collect()}
+    new = [d for d in days if d not in known]
+    if not new:
+        return
+    if path_exists(spark, forecast_path):
+        write_forecast(read_forecasts(spark, forecast_path).where(F.col("run_date").isin(new)), f"{originals}/rows")
+    spark.createDataFrame([(d,) for d in new], "run_date date").coalesce(1).write.mode("append").parquet(noted)
+
+
+def _restore_originals(spark: SparkSession, forecast_path: str, originals: str, days: list) -> None:
+    held = []
+    if path_exists(spark, f"{originals}/rows"):
+        rows = read_forecasts(spark, f"{originals}/rows").where(F.col("run_date").isin(days))
+        held = [r[0] for r in rows.select("run_date").distinct().collect()]
+        if held:
+            write_forecast(rows, forecast_path)
+    written = [d for d in days if d not in held and path_exists(spark, f"{forecast_path}/run_date={d.isoformat()}")]
+    clear_partitions(spark, forecast_path, "run_date", written, schemas.FORECAST)

@@ -13,6 +13,12 @@ from fxrates.sources.payloads import classify_payloads, good_ticks, refusals
 from fxrates.sources.store import append_ticks, upsert_ticks, write_by_load
 
 
+def _content_name(payloads: DataFrame) -> str:
+    """The same name for the same rows, in any order."""
+    rows, mark = payloads.agg(F.count("*"), F.bit_xor(F.xxhash64("seq", "payload"))).first()
+    return f"batch-{rows}-{(mark or 0) & (2**64 - 1):016x}"
+
+
 def ingest_payloads(
     spark: SparkSession,
     payloads: DataFrame,
@@ -30,10 +36,10 @@ def ingest_payloads(
     quote wins, untouched days stay as they are); refused payloads and
     entries go to ``quarantine_path`` under load ``load`` together with their
     reason. Replaying the same batch leaves both unchanged. Returns the
-    touched dates; ``before_write`` and ``filing_slack_days`` are passed to
+    touched dates; without ``load`` the batch's own content names it. ``before_write`` and ``filing_slack_days`` are passed to
     :func:`fxrates.sources.store.upsert_ticks`.
     """
-    load = load or uuid.uuid4().hex
+    load = load or _content_name(payloads)
     classified = classify_payloads(payloads, tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_by_load(refusals(classified), quarantine_path, load)

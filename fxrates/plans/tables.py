@@ -140,9 +140,10 @@ def compact_store(spark: SparkSession, d: str) -> DataFrame:
     return _tick_columns(store.read_ticks(spark, path))
 
 
+# A stream reads a table given as one file or as a folder of files only by a pattern.
 def _run_stream(spark: SparkSession, d: str, name: str, start) -> str:
     work = new_work_dir(spark, name)
-    source = streams.landed_stream(spark, d, schemas.QUOTE_PAYLOAD, glob="quote_payloads.parquet")
+    source = streams.landed_stream(spark, f"{d}/quote_payloads.parque[t]", schemas.QUOTE_PAYLOAD)
     query = start(source, work)
     query.awaitTermination()
     if query.exception() is not None:
@@ -227,9 +228,7 @@ def stream_latest_rates(spark: SparkSession, d: str) -> DataFrame:
 def stream_reconcile(spark: SparkSession, d: str) -> DataFrame:
     work = new_work_dir(spark, "stream_reconcile")
     ticks = _seed_store(spark, d, work)
-    source = streams.landed_stream(
-        spark, d, schemas.COMPARISON_PAYLOAD, glob="comparison_payloads.parquet"
-    )
+    source = streams.landed_stream(spark, f"{d}/comparison_payloads.parque[t]", schemas.COMPARISON_PAYLOAD)
     out = f"{work}/reconciled"
     query = streams.start_reconcile(source, ticks, out, f"{work}/checkpoint", f"{work}/staging")
     query.awaitTermination()

@@ -23,8 +23,25 @@ MISSING_FIELDS = "missing_fields"
 BAD_RATE = "bad_rate"
 
 
+#: Instants a tick can be filed under: years 1 to 9999 in any time zone.
+FIRST_EPOCH, LAST_EPOCH = -62135510400, 253402214399
+
+_STRICT = {"allowSingleQuotes": "false"}
+
+
 def _is_object(payload: Column) -> Column:
-    return F.json_object_keys(payload).isNotNull()
+    """The whole text is one JSON object: nothing after it, no second one, no single quotes."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    strict = F.from_json(payload, "map<string,string>", _STRICT).isNotNull()
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & alone & strict, F.lit(False))
+
+
+def _last_of_each_key(rates: Column) -> Column:
+    """Where an object repeats a key, its last entry counts."""
+    entries = F.map_entries(rates)
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]))
+    repeats = F.size(F.array_distinct(F.map_keys(rates))) < F.size(rates)
+    return F.when(repeats, F.map_from_entries(last)).otherwise(rates)
 
 
 def parse_rate_payloads(payloads: DataFrame) -> DataFrame:
@@ -41,7 +58,7 @@ def parse_rate_payloads(payloads: DataFrame) -> DataFrame:
         *extra,
         "is_object",
         F.when(F.col("is_object"), F.col("p.timestamp")).alias("epoch"),
-        F.when(F.col("is_object"), F.col("p.rates")).alias("rates"),
+        F.when(F.col("is_object"), _last_of_each_key(F.col("p.rates"))).alias("rates"),
     )
 
 
@@ -70,7 +87,8 @@ def classify_payloads(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
     when the input has it). ``reason`` is NULL
     for a good tick. A payload refused as a whole gives one row with a NULL
     currency and reason ``malformed`` or ``missing_fields``; an entry of a
-    good payload whose value is not a finite number gives ``bad_rate``.
+    good payload whose value is not a finite number gives ``bad_rate``. An
+    instant outside the years 1 to 9999 cannot be filed and counts as missing.
     """
     parsed = parse_rate_payloads(payloads)
     extra = [c for c in ("received_at",) if c in parsed.columns]
@@ -78,6 +96,7 @@ def classify_payloads(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
         F.when(~F.col("is_object"), F.lit(MALFORMED))
         .when(
             F.col("epoch").isNull()
+            | ~F.col("epoch").between(FIRST_EPOCH, LAST_EPOCH)
             | F.col("rates").isNull()
             | (F.size(F.col("rates")) == 0),
             F.lit(MISSING_FIELDS),
@@ -93,7 +112,7 @@ def classify_payloads(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
         ),
     )
     rate = json_number(F.col("raw"))
-    ts = F.timestamp_seconds(F.col("epoch"))
+    ts = F.timestamp_seconds(F.when(F.col("epoch").between(FIRST_EPOCH, LAST_EPOCH), F.col("epoch")))
     return staged.select(
         "seq",
         *extra,
@@ -138,7 +157,7 @@ def decode_comparison_payloads(payloads: DataFrame) -> DataFrame:
     give rows; the 'USD' entry is kept.
     """
     parsed = F.from_json("payload", COMPARISON_PAYLOAD_SCHEMA)
-    rates = F.when(_is_object(F.col("payload")), parsed.getField("conversion_rates"))
+    rates = F.when(_is_object(F.col("payload")), _last_of_each_key(parsed.getField("conversion_rates")))
     return payloads.select(
         "seq", "fetched_at", F.explode(rates).alias("currency", "raw")
     ).select(

@@ -28,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fxrates import schemas
 from fxrates.operators.versions import dedupe_ticks
-from fxrates.workspace import path_exists, remove_own
+from fxrates.workspace import path_exists, remove_own, rename
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 TICK_ORDER = ["seq", "currency", "rate", "timestamp", "date"]
@@ -109,7 +109,9 @@ def compact_store(ticks: DataFrame, path: str) -> None:
     """
     if path_exists(ticks.sparkSession, path):
         raise ValueError(f"{path} exists; compact into a new location")
-    write_store(dedupe_ticks(ticks), path)
+    beside = f"{path.rstrip('/')}-writing-{uuid.uuid4().hex}"
+    write_store(dedupe_ticks(ticks), beside)
+    rename(ticks.sparkSession, beside, path)
 
 
 def upsert_ticks(
@@ -140,6 +142,13 @@ def upsert_ticks(
     bound, and the probe then only lists the day folders around the batch.
     """
     own = f"{staging.rstrip('/')}/upsert-{uuid.uuid4().hex}"
+    try:
+        return _upsert(spark, new_ticks, store_path, own, before_write, filing_slack_days)
+    finally:
+        remove_own(spark, own)
+
+
+def _upsert(spark, new_ticks, store_path, own, before_write, filing_slack_days) -> list:
     batch_path = f"{own}/batch"
     merged_path = f"{own}/merged"
     dedupe_ticks(new_ticks).select(*TICK_ORDER).write.mode("overwrite").parquet(batch_path)
@@ -149,28 +158,27 @@ def upsert_ticks(
         if before_write is not None:
             before_write(dates)
         write_store(batch, store_path)
-        remove_own(spark, own)
         return dates
-    span = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
-    if span is None or span[0] is None:
-        remove_own(spark, own)
+    first, last, timeless = batch.agg(F.min("timestamp"), F.max("timestamp"), F.count_if(F.col("timestamp").isNull())).first()
+    if first is None and not timeless:
         return []
     store = read_ticks(spark, store_path)
-    probe = store.where(F.col("timestamp").between(F.lit(span[0]), F.lit(span[1])))
-    if filing_slack_days is not None:
+    near = F.col("timestamp").between(F.lit(first), F.lit(last)) if first is not None else F.lit(False)
+    probe = store.where(near | F.col("timestamp").isNull() if timeless else near)
+    if filing_slack_days is not None and not timeless:
         slack = dt.timedelta(days=filing_slack_days)
         probe = probe.where(
             F.col("date").between(
-                F.lit(span[0].date() - slack - dt.timedelta(days=1)),
-                F.lit(span[1].date() + slack + dt.timedelta(days=1)),
+                F.lit(first.date() - slack - dt.timedelta(days=1)),
+                F.lit(last.date() + slack + dt.timedelta(days=1)),
             )
         )
     matches = (
         probe
         .select("currency", "timestamp", "date", F.col("seq").alias("old_seq"))
         .join(
-            batch.select("currency", "timestamp", F.col("seq").alias("new_seq")),
-            ["currency", "timestamp"],
+            batch.select(F.col("currency").alias("code"), F.col("timestamp").alias("instant"), F.col("seq").alias("new_seq")),
+            F.col("currency").eqNullSafe(F.col("code")) & F.col("timestamp").eqNullSafe(F.col("instant")),
         )
         .groupBy("date")
         .agg(F.max((F.col("old_seq") < F.col("new_seq")).cast("int")).alias("replaced"))
@@ -196,7 +204,6 @@ def upsert_ticks(
     emptied = [d for d in rewrite if d not in kept_days]
     if emptied:
         clear_partitions(spark, store_path, "date", emptied, schemas.TICK)
-    remove_own(spark, own)
     return touched
 
 

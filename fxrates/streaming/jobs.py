@@ -39,8 +39,17 @@ def landed_stream(
     return reader.parquet(path)
 
 
-def _load(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """A random id kept with the checkpoint: restarts share it, other streams do not."""
+    path = f"{checkpoint.rstrip('/')}/load-id"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(uuid.uuid4().hex,)], "id string").coalesce(1).write.mode("overwrite").text(path)
+    return spark.read.text(path).first()[0]
+
+
+def _load(stream: str, batch_id: int) -> str:
+    """Name under which a micro-batch is stored; a replayed one replaces itself."""
+    return f"stream-{stream}-{batch_id:012d}"
 
 
 def _read_days(spark: SparkSession, path: str) -> list:
@@ -78,10 +87,12 @@ def start_ingest(
     refresh still refreshes every day the first attempt touched.
     """
 
+    stream = _stream_id(payloads.sparkSession, checkpoint)
+
     def step(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        staging = f"{staging_root}/{_load(batch_id)}-{uuid.uuid4().hex}"
-        log = f"{staging_root}/touched/{_load(batch_id)}"
+        staging = f"{staging_root}/{_load(stream, batch_id)}-{uuid.uuid4().hex}"
+        log = f"{staging_root}/touched/{_load(stream, batch_id)}"
         recorded = set(_read_days(spark, log))
 
         def record(touched: list) -> None:
@@ -92,7 +103,7 @@ def start_ingest(
 
         touched = ingest_payloads(
             spark, df, store_path, quarantine_path, staging, tz,
-            load=_load(batch_id), before_write=record,
+            load=_load(stream, batch_id), before_write=record,
         )
         if on_batch is not None:
             on_batch(spark, sorted(set(touched) | recorded, key=lambda d: (d is None, d)), batch_id)
@@ -111,9 +122,11 @@ def start_append_ingest(
 ) -> StreamingQuery:
     """Append every good tick of a payload stream exactly once, keeping raw payloads."""
 
+    stream = _stream_id(payloads.sparkSession, checkpoint)
+
     def step(df: DataFrame, batch_id: int) -> None:
         append_ingest(
-            df.sparkSession, df, store_path, raw_path, quarantine_path, tz, load=_load(batch_id)
+            df.sparkSession, df, store_path, raw_path, quarantine_path, tz, load=_load(stream, batch_id)
         )
 
     return _start(payloads, step, checkpoint, trigger, "append_ingest")
@@ -130,7 +143,11 @@ def start_forecast(
     tz: str = "UTC",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Upsert each batch, then rewrite the daily forecast of every touched run date."""
+    """Upsert each batch, then rewrite the daily forecast of every touched run date.
+
+    A run date whose ticks have all moved elsewhere gets the rows back that the
+    forecast store held before this stream, however its payloads are split into batches.
+    """
 
     def refresh(spark: SparkSession, touched: list, batch_id: int) -> None:
         run_dates = set()
@@ -139,7 +156,10 @@ def start_forecast(
                 continue
             for k in range(lookback_days):
                 run_dates.add(d + dt.timedelta(days=k))
-        refresh_forecasts(spark, store_path, forecast_path, sorted(run_dates), lookback_days)
+        refresh_forecasts(
+            spark, store_path, forecast_path, sorted(run_dates), lookback_days,
+            originals=f"{staging_root}/original-forecasts",
+        )
 
     return start_ingest(
         payloads, store_path, quarantine_path, checkpoint, staging_root, tz, trigger, refresh
@@ -289,11 +309,13 @@ def start_latest_rates(
 ) -> StreamingQuery:
     """Upsert each batch and keep an always-current table of latest rates."""
 
+    stream = _stream_id(payloads.sparkSession, checkpoint)
+
     def step(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        staging = f"{staging_root}/{_load(batch_id)}-{uuid.uuid4().hex}"
+        staging = f"{staging_root}/{_load(stream, batch_id)}-{uuid.uuid4().hex}"
         touched = ingest_payloads(
-            spark, df, store_path, quarantine_path, f"{staging}/upsert", tz, load=_load(batch_id)
+            spark, df, store_path, quarantine_path, f"{staging}/upsert", tz, load=_load(stream, batch_id)
         )
         update_latest_rates(
             spark, store_path, latest_path, normalize_ticks(df, tz), touched, staging
@@ -321,11 +343,13 @@ def start_reconcile(
     usable.write.mode("overwrite").parquet(ticks_path)
     ticks = spark.read.parquet(ticks_path)
 
+    stream = _stream_id(snapshots.sparkSession, checkpoint)
+
     def step(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         feed = decode_comparison_payloads(df)
         rows = reconcile_history(feed, s.read.parquet(ticks_path))
-        write_by_load(rows, out_path, _load(batch_id))
+        write_by_load(rows, out_path, _load(stream, batch_id))
 
     return _start(snapshots, step, checkpoint, trigger, "reconcile")
 

@@ -41,6 +41,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished folder to its final place in one step."""
+    fs, hpath = _fs_and_path(spark, source)
+    if not fs.rename(hpath, _fs_and_path(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging data only)."""
     fs, hpath = _fs_and_path(spark, path)
