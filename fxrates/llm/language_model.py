@@ -58,7 +58,8 @@ class Vocabulary:
 
     @property
     def rare_mass(self) -> float:
-        return self.tokens - self.counts.sum() + ADDED * (self.distinct - len(self.keys) + 1)
+        rare = max(self.distinct - len(self.keys), 0)
+        return float(self.tokens - self.counts.sum() + ADDED * (rare + 1))
 
     def symbols(self, tokens: np.ndarray) -> np.ndarray:
         """Number of each frequent word; the number after the last for any other."""
