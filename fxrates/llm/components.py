@@ -20,6 +20,13 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(own).distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has a single smaller neighbour, or only larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("uses")).where("uses > 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node in ``links(a, b)``; the component is its smallest node.
 
@@ -29,13 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links only adds rows to grouped minima and to joins that can be split.
     """
     links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    size = None
-    while True:
+    while not _all_stars(links):
         links = saved(_star(_star(links, larger=True), larger=False), "links")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == size:
-            break
-        size = now
     roots = links.select(F.col("b").alias("node")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("node", F.col("node").alias("component"))
