@@ -33,6 +33,8 @@ from fxrates.llm.text import gather, in_chunks, mix, split_words
 BLOCK_SHINGLES = 2_000_000
 #: Documents that one side of a comparison task holds at most, on average.
 BLOCK_DOCUMENTS = 4_000
+#: Words of 64 bits in the broadcast filter of document ids, whatever the number of ids.
+FILTER_WORDS = 1 << 17
 
 
 def shingles(words: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,6 +98,15 @@ def _may_link(sets: DataFrame, percent: int) -> DataFrame:
     return enough.groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with these ids. A bitmap of hashed ids keeps most other texts out of the shuffle."""
+    word = F.pmod(F.shiftrightunsigned(F.xxhash64("doc_id"), 6), F.lit(FILTER_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64("doc_id"), F.lit(64)).cast("int"))
+    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    near = docs.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return near.drop("word", "bits").join(ids, "doc_id")
+
+
 def _compare(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect the similar documents of one task; a spanning forest of all its links."""
     rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
@@ -152,15 +163,16 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sets = saved(_sets(docs, shingle_words, percent), "first-shingles")
-    full = docs.join(_may_link(sets, percent), "doc_id")
+    full = _texts_of(docs, saved(_may_link(sets, percent), "candidates"))
     full = saved(_sets(full, shingle_words, None).select("doc_id", "n_shingles", "shingles"), "shingles")
 
     # Rarity order: shingles of one document only come first and match nothing.
-    each = full.select("doc_id", "n_shingles", F.explode("shingles").alias("s"))
+    each = full.select("doc_id", F.explode("shingles").alias("s"))
     frequency = each.groupBy("s").agg(F.count("*").alias("docs")).where("docs > 1")
-    rare = each.join(frequency, "s").groupBy("doc_id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("docs", "s"))).alias("shared"))
+    rare = each.join(frequency, "s").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("docs", "s"))).alias("shared"))
+    rare = rare.join(full.select("doc_id", "n_shingles"), "doc_id")
     left = _prefix(F.col("n_shingles"), percent) - (F.col("n_shingles") - F.size("shared"))
-    prefixed = rare.where(left > 0).select("doc_id", "n_shingles", F.slice("shared.s", F.lit(1), left.cast("int")).alias("prefix"))
+    prefixed = rare.where(left > 0).select("doc_id", "n_shingles", F.slice("shared.s", F.lit(1), F.greatest(left, F.lit(0)).cast("int")).alias("prefix"))
     groups = prefixed.groupBy("n_shingles", "prefix").agg(F.min("doc_id").alias("group"))
     members = saved(prefixed.join(groups, ["n_shingles", "prefix"]), "groups")
 
