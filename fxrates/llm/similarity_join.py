@@ -56,9 +56,9 @@ def _prefix(n: Column, percent: int) -> Column:
 
 
 def _filter_prefix(n: int, percent: int) -> int:
-    """A prefix longer by half, of which a similar set holds at least that half."""
+    """A prefix longer by a quarter, of which a similar set holds at least that quarter."""
     prefix = n - (percent * n + 99) // 100 + 1
-    return prefix + (prefix + 1) // 2 - 1
+    return prefix + (prefix + 3) // 4 - 1
 
 
 def _sets(docs: DataFrame, k: int, percent: int | None) -> DataFrame:
@@ -94,7 +94,7 @@ def _may_link(sets: DataFrame, percent: int) -> DataFrame:
     each = each.select("doc_id", F.explode("shingles").alias("s")).join(shared.where("low <> high").select("s"), "s")
     counts = each.groupBy("doc_id").agg(F.count("*").alias("shared")).join(sets.drop("shingles"), "doc_id")
     smallest = F.ceil(percent * F.col("n_shingles") / 100)  # size of the smallest set similar to this one
-    enough = counts.where(F.col("shared") >= F.floor((_prefix(smallest, percent) + 1) / 2))
+    enough = counts.where(F.col("shared") >= F.floor((_prefix(smallest, percent) + 3) / 4))
     return enough.groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
 
 
