@@ -9,8 +9,7 @@ calendar rather than by the data volume.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxrates.functions import utc_hour
@@ -180,24 +179,22 @@ def top_daily_movers(returns: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-EWMA_SCHEMA = "currency string, date date, close double, ewma double"
-
-
 def ewma_daily_close(closes: DataFrame, alpha: float = 0.2) -> DataFrame:
     """Exponentially weighted mean of each currency's closes in date order.
 
-    s_1 = close_1 and s_k = alpha * close_k + (1 - alpha) * s_(k-1). The
-    recursion runs per currency over its daily closes (one row per day, so a
-    group is bounded by the calendar) in an Arrow-batched pandas function.
+    s_1 = close_1 and s_k = alpha * close_k + (1 - alpha) * s_(k-1), folded over
+    a currency's daily closes (one value per day, so bounded by the calendar).
     """
+    days = F.sort_array(F.collect_list(F.struct("date", "close")))
+    series = closes.groupBy("currency").agg(days.alias("days"))
 
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        pdf["ewma"] = pdf["close"].ewm(alpha=alpha, adjust=False).mean()
-        return pdf[["currency", "date", "close", "ewma"]]
+    def smooth(done: Column, day: Column) -> Column:
+        value = alpha * day["close"] + (1 - alpha) * F.element_at(done, -1)
+        return F.concat(done, F.array(F.when(F.size(done) == 0, day["close"]).otherwise(value)))
 
-    return closes.select("currency", "date", "close").groupBy("currency").applyInPandas(
-        smooth, EWMA_SCHEMA
+    means = F.aggregate("days", F.array().cast("array<double>"), smooth)
+    return series.select("currency", F.explode(F.arrays_zip("days", means.alias("means"))).alias("d")).select(
+        "currency", "d.days.date", "d.days.close", F.col("d.means").alias("ewma")
     )
 
 
@@ -251,8 +248,7 @@ def tick_returns(usable: DataFrame) -> DataFrame:
 
 def spike_ticks(usable: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Ticks more than ``threshold`` away from their (currency, day) median."""
-    medians = usable.groupBy("currency", "date").agg(F.median("rate").alias("day_median"))
-    joined = usable.join(medians, ["currency", "date"])
+    joined = usable.withColumn("day_median", F.median("rate").over(Window.partitionBy("currency", "date")))
     m = F.col("day_median")
     flagged = joined.where(F.abs(F.col("rate") - m) > F.lit(threshold) * F.abs(m))
     return flagged.select(

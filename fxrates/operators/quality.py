@@ -45,9 +45,12 @@ def tick_quality_profile(ticks: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload bodies (exact text) that landed more than once."""
+    """Payload bodies (exact text) that landed more than once.
+
+    Bodies are told apart by their SHA-256, so none of them is shuffled.
+    """
     return (
-        payloads.groupBy("payload")
+        payloads.groupBy(F.sha2("payload", 256).alias("digest"))
         .agg(
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
@@ -55,7 +58,7 @@ def duplicate_payloads(payloads: DataFrame) -> DataFrame:
             F.min_by("received_at", "seq").alias("first_received_at"),
         )
         .where(F.col("copies") >= 2)
-        .drop("payload")
+        .drop("digest")
     )
 
 

@@ -171,13 +171,21 @@ def forecast_by_run_date(
 
 
 def fit_quality(usable: DataFrame) -> DataFrame:
-    """Residual errors and R squared of each currency's own trend line."""
+    """Residual errors and R squared of each currency's own trend line.
+
+    Ticks meet the fitted value of their own (currency, date), so the ticks of
+    a busy currency are spread by day.
+    """
     lines = usable.groupBy("currency").agg(
         *_line_aggregates(), F.min("rate").alias("min_y"), F.max("rate").alias("max_y"),
         F.var_pop("rate").alias("var_y"),
-    ).select("currency", "mean_x", "mean_y", _slope().alias("slope"), "min_y", "max_y", "var_y")
-    joined = usable.select("currency", "rate", _x().alias("x")).join(lines, "currency")
-    residual = F.col("rate") - (F.col("mean_y") + F.col("slope") * (F.col("x") - F.col("mean_x")))
+    ).select(
+        "currency", "mean_x", "mean_y", _slope().alias("slope"), "min_y", "max_y", "var_y",
+        F.explode(F.sequence("first_date", "last_date")).alias("date"),
+    )
+    fitted = lines.withColumn("fitted", F.col("mean_y") + F.col("slope") * (_x() - F.col("mean_x")))
+    joined = usable.select("currency", "rate", "date").join(fitted, ["currency", "date"])
+    residual = F.col("rate") - F.col("fitted")
     per_currency = joined.groupBy("currency").agg(
         F.count("*").alias("n"),
         F.avg(residual * residual).alias("mse"),

@@ -9,7 +9,7 @@ task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxrates.functions import is_finite
@@ -53,6 +53,17 @@ def usable_ticks(ticks: DataFrame, compacted: bool = False) -> DataFrame:
     )
 
 
+def usable_ticks_of_days(ticks: DataFrame, days: list) -> DataFrame:
+    """:func:`usable_ticks` filed under one of ``days``.
+
+    Only quotes with a version filed on such a day are resolved; their other
+    versions count wherever they are filed.
+    """
+    filed = F.col("date").isin(days)
+    quotes = ticks.where(filed).select(*KEY).distinct()
+    return usable_ticks(ticks.join(quotes, KEY, "left_semi")).where(filed)
+
+
 def drop_exact_repeats(ticks: DataFrame) -> DataFrame:
     """Rows that are equal in every column collapse to one."""
     return ticks.select("seq", "currency", "rate", "timestamp", "date").dropDuplicates()
@@ -98,26 +109,29 @@ def out_of_order_ticks(ticks: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
     """Ticks that landed after a newer quote of the same currency had landed.
 
     For each row, the latest timestamp among same-currency rows with a smaller
-    seq is a prefix maximum in seq order. It is computed in two levels so no
-    currency is ever ordered in one task: a window inside fixed-width seq
-    buckets (at most ``bucket`` rows each), plus the maximum of all earlier
-    buckets taken from one summary row per bucket.
+    seq is a prefix maximum in seq order. It is computed in three levels so no
+    currency is ever ordered in one task: inside fixed-width seq buckets (at
+    most ``bucket`` rows each), over the buckets of a region (at most ``bucket``
+    summary rows) and over the regions.
     """
     rows = drop_exact_repeats(
         ticks.where(F.col("currency").isNotNull() & F.col("timestamp").isNotNull())
     ).withColumn("bucket", F.floor(F.col("seq") / bucket)).where(F.col("bucket").isNotNull())
-    from pyspark.sql import Window
-
     inside = Window.partitionBy("currency", "bucket").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1
     )
     rows = rows.withColumn("max_before_in_bucket", F.max("timestamp").over(inside))
     summary = rows.groupBy("currency", "bucket").agg(F.max("timestamp").alias("bucket_max"))
-    earlier = Window.partitionBy("currency").orderBy("bucket").rowsBetween(
+    summary = summary.withColumn("region", F.floor(F.col("bucket") / bucket))
+    regions = summary.groupBy("currency", "region").agg(F.max("bucket_max").alias("region_max"))
+    along = Window.partitionBy("currency").orderBy("region").rowsBetween(Window.unboundedPreceding, -1)
+    regions = regions.select("currency", "region", F.max("region_max").over(along).alias("max_before_region"))
+    earlier = Window.partitionBy("currency", "region").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    summary = summary.select(
-        "currency", "bucket", F.max("bucket_max").over(earlier).alias("max_before_bucket")
+    summary = summary.withColumn("max_in_region", F.max("bucket_max").over(earlier))
+    summary = summary.join(regions, ["currency", "region"]).select(
+        "currency", "bucket", F.greatest("max_in_region", "max_before_region").alias("max_before_bucket")
     )
     joined = rows.join(summary, ["currency", "bucket"])
     before = F.greatest("max_before_in_bucket", "max_before_bucket")

@@ -409,7 +409,8 @@ def union_forecasts(spark: SparkSession, d: str) -> DataFrame:
 def daily_forecast(spark: SparkSession, d: str) -> DataFrame:
     work = new_work_dir(spark, "daily_forecast")
     out = _seed_forecasts(spark, d, work)
-    forecasting.write_daily_forecast(_usable(spark, d), out, DEFAULT_RUN_DATE, 1)
+    usable = versions.usable_ticks_of_days(_ticks(spark, d), [DEFAULT_RUN_DATE])
+    forecasting.write_daily_forecast(usable, out, DEFAULT_RUN_DATE, 1)
     return store.read_forecasts(spark, out)
 
 

@@ -31,6 +31,8 @@ from fxrates.operators.versions import dedupe_ticks
 from fxrates.workspace import path_exists, remove_own, rename
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: A second later than any timestamp (the year 10000).
+LAST_SECOND = 253_402_300_800
 TICK_ORDER = ["seq", "currency", "rate", "timestamp", "date"]
 APPEND_SCHEMA = StructType(list(schemas.TICK.fields) + [StructField("load", StringType())])
 
@@ -55,6 +57,19 @@ def read_ticks(
     return df
 
 
+def read_quote_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Ticks of a history kept as one Parquet dataset per quote time.
+
+    The datasets lie at ``<path>/<yyyy-MM-dd>/<HH-mm-ss>.parquet`` and hold
+    currency, rate, timestamp and date. They know no arrival order, so ``seq``
+    follows the quote time, below zero: any payload that lands later wins.
+    Pass the result to :func:`compact_store` to make a tick store of it.
+    """
+    columns = StructType([f for f in schemas.TICK.fields if f.name != "seq"])
+    rows = spark.read.schema(columns).option("recursiveFileLookup", "true").parquet(path)
+    return rows.withColumn("seq", F.unix_seconds("timestamp") - F.lit(LAST_SECOND)).select(*TICK_ORDER)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the named input tables (``<tables_dir>/<name>.parquet``) with its schema."""
     schema = schemas.TABLE_SCHEMAS[name]

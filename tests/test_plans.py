@@ -6,7 +6,7 @@ import datetime as dt
 
 from fxrates.operators.trend import forecast_rates
 from fxrates.operators.versions import usable_ticks
-from fxrates.sources.store import compact_store, read_ticks
+from fxrates.sources.store import compact_store, read_quote_folders, read_ticks
 from fxrates.plans import tables
 from tests.conftest import data_dir
 
@@ -40,3 +40,28 @@ def test_compacted_store_skips_the_dedupe_shuffle(spark, scratch):
     b = sorted(forecast_rates(usable_ticks(read_ticks(spark, store), compacted=True)).collect())
     assert [r[:2] for r in a] == [r[:2] for r in b]
     assert all(abs(x[2] - y[2]) <= 1e-9 * max(1.0, abs(x[2])) for x, y in zip(a, b))
+
+
+def test_reports_read_the_ticks_once_and_stay_in_the_jvm(spark):
+    folder = data_dir("sf0.001")
+    assert plan_text(tables.spike_ticks(spark, folder)).count("Scan parquet") == 1
+    assert "Pandas" not in plan_text(tables.ewma_daily_close(spark, folder))
+
+
+def test_duplicate_bodies_are_not_shuffled(spark):
+    plan = plan_text(tables.duplicate_payloads(spark, data_dir("sf0.001")))
+    assert "Exchange hashpartitioning" in plan and "hashpartitioning(payload" not in plan
+
+
+def test_quote_folders_become_a_store(spark, scratch):
+    day = dt.date(2024, 1, 2)
+    for hour, rate in ((9, 10.0), (10, 20.0)):
+        row = ("IDR", rate, dt.datetime(2024, 1, 2, hour), day)
+        quote = spark.createDataFrame([row], "currency string, rate double, timestamp timestamp, date date")
+        quote.write.parquet(f"{scratch}/quotes/{day}/{hour:02d}-00-00.parquet")
+    compact_store(read_quote_folders(spark, f"{scratch}/quotes"), f"{scratch}/ticks")
+    ticks = read_ticks(spark, f"{scratch}/ticks")
+    assert [r.rate for r in ticks.orderBy("seq").collect()] == [10.0, 20.0]
+    assert ticks.where("seq >= 0").count() == 0
+    forecast = forecast_rates(usable_ticks(ticks, compacted=True)).collect()
+    assert len(forecast) == 30 and all(r.forecasted_rate == 15.0 for r in forecast)
