@@ -52,11 +52,6 @@ def fit_lines(usable: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def earliest_date(df: DataFrame, col: str = "first_date") -> Column:
-    """Scalar subquery: the earliest value of ``col`` over ``df``."""
-    return df.select(F.min(col)).scalar()
-
-
 def _earliest_over_currencies() -> Column:
     """Earliest first_date across the rows of a per-currency table.
 
@@ -69,11 +64,12 @@ def _earliest_over_currencies() -> Column:
 
 def with_day_index(usable: DataFrame) -> DataFrame:
     """Each usable tick with days_since_start = stored date - earliest stored date."""
-    per_currency = usable.groupBy("currency").agg(F.min("date").alias("first_date"))
-    d0 = earliest_date(per_currency)
-    return usable.select(
+    # The minimum carries seq along so that both uses of ``usable`` plan alike
+    # and share one dedupe shuffle; it is a single row.
+    first = usable.agg(F.min(F.struct("date", "seq")).alias("first")).select(F.col("first.date").alias("d0"))
+    return usable.crossJoin(F.broadcast(first)).select(
         "currency", "rate", "timestamp", "date", "seq",
-        F.datediff(F.col("date"), d0).cast("int").alias("days_since_start"),
+        F.datediff("date", "d0").cast("int").alias("days_since_start"),
     )
 
 
