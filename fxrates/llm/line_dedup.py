@@ -1,11 +1,12 @@
 """Removal of passages that repeat earlier ones, found by winnowing over lines.
 
 For every line, the shortest run of lines from it that holds ``min_words``
-words is a window. Its least line hash is the fingerprint: wherever a passage
-of that length recurs, the same lines are chosen. Positions with a common
-fingerprint are joined when the hash of the whole window agrees too, which
-extends the match both ways from the chosen line. Overlapping windows add up
-to the full repeated run; the first occurrence stays.
+words is a window, and so is the shortest one up to it. Its least line hash is
+the fingerprint: wherever a passage of that length recurs, the same lines are
+chosen. Positions with a common fingerprint are joined when the hash of the
+whole window agrees too. Every line of a repeated run lies in a window inside
+the run, from the line on or up to the run's end, so the windows add up to the
+full run; the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -37,8 +38,11 @@ def _line_windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     run = lambda first, end: mix((sums[end] - sums[first]) * inverse[first])
     text = np.repeat(np.arange(len(texts)), np.diff(lines.offsets))
     last = np.searchsorted(at, at[:-1] + min_words) - 1  # the line in which the window is complete
+    begin = np.searchsorted(at, at[1:] - min_words, side="right") - 1  # the same, counted back from each line
     first = np.flatnonzero((last < lines.offsets[text + 1]) & (np.diff(at) > 0))
-    last = last[first]
+    end = np.flatnonzero((begin >= lines.offsets[text]) & (np.diff(at) > 0))
+    end = end[last[begin[end]] != end]  # the others are there already
+    first, last = np.append(first, begin[end]), np.append(last[first], end)
     hashes = np.append(run(at[:-1], at[1:]), np.uint64(0))
     if not len(first):
         return none, none, none, none, none

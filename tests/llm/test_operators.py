@@ -77,6 +77,14 @@ def test_repeated_runs_go_and_the_first_stays(spark, docs, none):
     assert line_dedup.remove_repeated_lines(none).count() == 0
 
 
+def test_repeated_runs_go_to_their_last_line(spark):
+    long, short, tail = " ".join(WORDS[:60]), " ".join(WORDS[60:100]), " ".join(WORDS[100:105])
+    texts = [f"{long}\n{short}\n{tail}", f"{long}\n{short}\n{tail}", f"own\n{long}\n{short}\nend", f"{short}\n{tail}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(rows).collect()}
+    assert found == {0: (texts[0], 0), 1: ("", 3), 2: ("own\nend", 2), 3: (texts[3], 0)}
+
+
 def test_benchmark_words_are_hit(spark, docs, none):
     items = spark.createDataFrame([(1, " ".join(WORDS[5:17])), (2, "the END"), (3, None), (4, "")], "item_id bigint, text string")
     rows = spark.createDataFrame([(1, "a. " + ", ".join(WORDS[5:16])), (2, " ".join(WORDS[5:14])), (3, "at The end!"), (4, None)], "doc_id bigint, text string")
