@@ -110,6 +110,20 @@ def test_license_notices(spark, docs):
     assert licenses.license_notices(docs).count() == 0
 
 
+def test_license_texts_and_notices_across_lines(spark):
+    whole = {name: texts[-1] for name, texts in licenses.known_licenses().items() if len(texts[-1]) > 500}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "Apache-2.0"} <= set(whole)
+    around = " ".join(WORDS)
+    texts = [f"{around}\n{' '.join(text.split())}\n{around}" for text in whole.values()]
+    texts += [f"top\n\n{text}{around}" for text in whole.values()]
+    names = [*whole, *whole]
+    short = ["The MIT License (MIT)", f"{around} Released under the MIT License. {around}", f"Released under\nthe MIT License\n{around}"]
+    rows = spark.createDataFrame(list(enumerate(texts + short)), "doc_id bigint, text string")
+    found = sorted(tuple(r) for r in licenses.license_notices(rows).collect())
+    expected = [(i, 1, name, 1.0) for i, name in enumerate(names)] + [(len(names) + i, 0, "MIT", 1.0) for i in range(3)]
+    assert found == expected
+
+
 def prose(n, random):
     return " ".join(WORDS[i][::-1] + "abcdefgh"[i % 8 :] for i in random.integers(0, 400, n)) + "."
 
