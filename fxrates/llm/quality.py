@@ -143,21 +143,24 @@ def _fit(row, feature, share, target, steps: int = 500, rate: float = 0.1, decay
 
 
 def fit_quality(docs: DataFrame, fit_documents: int = 20_000) -> Model:
-    """Estimate the heuristics over all texts and fit the scorer on about ``fit_documents`` of them.
+    """Estimate the heuristics over all texts and fit the scorer on about ``fit_documents`` different ones.
 
-    The scorer's texts are taken by a hash of the text. Empty and null texts are left out.
+    The scorer's texts are taken by a hash of the text, and copies count once, so
+    that no text outweighs the others. Empty and null texts are left out.
     """
     texts = docs.select(F.col("text").cast("string")).where("text <> ''")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             cast = votes(batch["text"]).astype(np.int64) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(cast @ 3 ** np.arange(len(HEURISTICS)))], names=["pattern"])
+            yield pa.RecordBatch.from_arrays([pa.array(cast @ 3 ** np.arange(len(HEURISTICS))), batch["hash"]], names=["pattern", "hash"])
 
-    found = texts.mapInArrow(vote, "pattern bigint").groupBy("pattern").count().collect()  # 3 ** 5 rows at most
+    hashed = texts.withColumn("hash", F.xxhash64("text")).mapInArrow(vote, "pattern bigint, hash bigint")
+    # 3 ** 5 rows at most; copies have the same pattern, so the different texts add up.
+    found = hashed.groupBy("pattern").agg(F.count("*"), F.approx_count_distinct("hash")).collect()
     if not found:
         return Model(np.zeros(FEATURES), 0.0)
-    codes, counts = np.array(found, np.int64).T
+    codes, counts, different = np.array(found, np.int64).T
     patterns = codes[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3 - 1
     prose = dict(zip(codes.tolist(), vote_model(patterns, counts).tolist()))
 
@@ -169,7 +172,7 @@ def fit_quality(docs: DataFrame, fit_documents: int = 20_000) -> Model:
             lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (feature, share)]
             yield pa.RecordBatch.from_arrays([pa.array([prose.get(c, 0.5) for c in cast.tolist()]), *lists], names=["prose", "feature", "share"])
 
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * fit_documents / int(counts.sum()))
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * fit_documents / int(different.sum())).distinct()
     table = chosen.mapInArrow(examples, "prose double, feature array<bigint>, share array<double>").toArrow().combine_chunks()
     if not len(table):
         return Model(np.zeros(FEATURES), 0.0)

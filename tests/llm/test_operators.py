@@ -138,6 +138,16 @@ def test_quality_tells_junk_from_prose_without_labels(spark, none):
     assert quality.score_quality(none, quality.fit_quality(none)).count() == 0
 
 
+def test_copies_of_a_text_count_once_in_the_quality_fit(spark, monkeypatch):
+    random, fitted = np.random.default_rng(5), []
+    texts = [prose(80, random) for _ in range(200)]
+    rows = spark.createDataFrame([(t,) for t in texts + texts[:20] * 100], "text string")
+    monkeypatch.setattr(quality, "_fit", lambda row, feature, share, target: fitted.append(len(target)))
+    quality.fit_quality(rows)
+    quality.fit_quality(rows, fit_documents=100)
+    assert fitted[0] == 200 and 60 < fitted[1] < 140
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     random = np.random.default_rng(2)
     texts = [prose(60, random) + (" vileword" if i % 5 == 0 else "") for i in range(600)] + [None]
