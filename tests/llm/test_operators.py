@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fxrates.llm import decontamination, embedding_dedup, language_model, licenses, line_dedup, packing, quality, similarity_join, token_files, toxicity
 from fxrates.llm.tokens import tokenizer_file
 
@@ -148,6 +149,19 @@ def test_copies_of_a_text_count_once_in_the_quality_fit(spark, monkeypatch):
     assert fitted[0] == 200 and 60 < fitted[1] < 140
 
 
+def test_pipeline_stages_keep_rows_without_an_id_of_their_own(spark, scratch):
+    random = np.random.default_rng(6)
+    a, b, c, d = (prose(60, random) for _ in range(4))
+    rows = [(None, a), (None, b), (1, c), (1, c), (1, d), (0, d), (None, d)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3).write.parquet(f"{scratch}/docs")
+    spark.createDataFrame([("x", b)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, scratch)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (1, c), (0, d)], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([r for r in rows if r[1] != b], key=str)
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     random = np.random.default_rng(2)
     texts = [prose(60, random) + (" vileword" if i % 5 == 0 else "") for i in range(600)] + [None]
