@@ -188,36 +188,48 @@ class Model:
         return out
 
     def expected(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected moves and emissions of segments, by the forward-backward recursion."""
+        """Expected moves and emissions of whole sequences, by the forward-backward recursion.
+
+        Only every ``_SEGMENT``-th forward vector is kept; the ones between are computed again on the way back.
+        """
         lengths = np.diff(offsets)
-        pieces = -(-lengths // _SEGMENT)
-        step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        first = np.repeat(offsets[:-1], pieces) + step * _SEGMENT
-        size = np.minimum(np.repeat(offsets[1:], pieces) - first, _SEGMENT)
-        order = np.argsort(-size, kind="stable")
-        first, size = first[order], size[order]
+        order = np.argsort(-lengths, kind="stable")
+        first, size = offsets[:-1][order], lengths[order]
         moves, emitted = np.zeros_like(self.moves), np.zeros_like(self.emissions)
         for at in range(0, len(first), 2048):
             f, n = first[at : at + 2048], size[at : at + 2048]
             active = np.searchsorted(-n, -np.arange(1, n[0] + 1), side="right")
-            ahead, scales = [], []
-            for t, k in enumerate(active):
-                a = (ahead[-1][:k] @ self.moves if t else self.start) * self.emissions[symbols[f[:k] + t]]
-                scales.append(a.sum(1))
-                ahead.append(a / scales[-1][:, None])
-            back, seen, weights = np.ones((active[-1], len(self.start))), [], []
-            for t in range(len(active) - 1, -1, -1):
+
+            def ahead(a: np.ndarray, t: int) -> tuple[np.ndarray, np.ndarray]:
                 k = active[t]
-                back = np.concatenate([back, np.ones((k - len(back), len(self.start)))])
-                weights.append(ahead[t] * back)
-                seen.append(symbols[f[:k] + t])
-                if t:
-                    back = back * self.emissions[seen[-1]] / scales[t][:, None]
-                    moves += self.moves * (ahead[t - 1][:k].T @ back)
-                    back = back @ self.moves.T
-            seen, weights = np.concatenate(seen), np.concatenate(weights)
-            for s in range(len(self.start)):
-                emitted[:, s] += np.bincount(seen, weights[:, s], len(emitted))
+                a = (a[:k] @ self.moves if t else a) * self.emissions[symbols[f[:k] + t]]
+                scale = a.sum(1)[:, None]
+                return a / scale, scale
+
+            a, cuts = self.start, []
+            for t in range(len(active)):
+                if t % _SEGMENT == 0:
+                    cuts.append(a)
+                a, _ = ahead(a, t)
+            back = np.ones((0, len(self.start)))
+            for cut in range(len(cuts) - 1, -1, -1):
+                begin, vectors, scales, seen, weights = cut * _SEGMENT, [cuts[cut]], [], [], []
+                for t in range(begin, min(begin + _SEGMENT, len(active))):
+                    a, scale = ahead(vectors[-1], t)
+                    vectors.append(a)
+                    scales.append(scale)
+                for t in range(begin + len(scales) - 1, begin - 1, -1):
+                    k = active[t]
+                    back = np.concatenate([back, np.ones((k - len(back), len(self.start)))])
+                    weights.append(vectors[t - begin + 1] * back)
+                    seen.append(symbols[f[:k] + t])
+                    if t:
+                        back = back * self.emissions[seen[-1]] / scales[t - begin]
+                        moves += self.moves * (vectors[t - begin][:k].T @ back)
+                        back = back @ self.moves.T
+                seen, weights = np.concatenate(seen), np.concatenate(weights)
+                for s in range(len(self.start)):
+                    emitted[:, s] += np.bincount(seen, weights[:, s], len(emitted))
         return moves, emitted
 
 

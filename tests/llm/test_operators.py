@@ -189,3 +189,23 @@ def test_forward_recursion_gives_exact_probabilities():
     every = np.array([(i, j, k) for i in range(3) for j in range(3) for k in range(3)])
     logs = model.log10(every.ravel(), np.arange(0, 82, 3))
     assert np.isclose((10**logs).sum(), 1)
+
+
+def test_expected_counts_are_those_of_whole_sequences():
+    random = np.random.default_rng(7)
+    model = language_model.Model(random.dirichlet([1, 1]), np.array([[0.99, 0.01], [0.02, 0.98]]), random.dirichlet([1, 1, 1], 2).T)
+    symbols, offsets = random.integers(0, 3, 1100), np.array([0, 550, 557, 1100])
+    moves, emitted = np.zeros((2, 2)), np.zeros((3, 2))
+    for x in (symbols[a:b] for a, b in zip(offsets, offsets[1:])):
+        ahead, back = [model.start * model.emissions[x[0]]], [np.ones(2)]
+        for s in x[1:]:
+            ahead.append(ahead[-1] @ model.moves * model.emissions[s])
+        for s in x[:0:-1]:
+            back.insert(0, model.moves @ (model.emissions[s] * back[0]))
+        total = ahead[-1].sum()
+        for t, s in enumerate(x):
+            emitted[s] += ahead[t] * back[t] / total
+            if t:
+                moves += model.moves * np.outer(ahead[t - 1], model.emissions[s] * back[t]) / total
+    found = model.expected(symbols, offsets)
+    assert np.allclose(found[0], moves) and np.allclose(found[1], emitted)
