@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxrates import schemas
+from fxrates.functions import days_around, on_days
 from fxrates.operators.trend import forecast_by_run_date
 from fxrates.operators.versions import usable_ticks
 from fxrates.sources.store import clear_partitions, read_forecasts, read_ticks, write_forecast
@@ -16,18 +17,15 @@ from fxrates.workspace import path_exists
 
 def training_days(run_dates: list[dt.date], lookback_days: int = 1) -> list[dt.date]:
     """Every stored date some run date in ``run_dates`` trains on."""
-    days = {
-        d - dt.timedelta(days=k) for d in run_dates for k in range(lookback_days)
-    }
-    return sorted(days)
+    return days_around(run_dates, before=lookback_days - 1)
 
 
 def run_forecasts(usable: DataFrame, run_dates: list[dt.date], lookback_days: int = 1) -> DataFrame:
     """Forecasts of the given run dates, each from its own lookback window."""
     needed = training_days(run_dates, lookback_days)
-    window = usable.where(F.col("date").isin(needed) if needed else F.lit(False))
+    window = usable.where(on_days(F.col("date"), needed))
     out = forecast_by_run_date(window, lookback_days)
-    return out.where(F.col("run_date").isin(run_dates) if run_dates else F.lit(False))
+    return out.where(on_days(F.col("run_date"), run_dates))
 
 
 def write_daily_forecast(
@@ -39,7 +37,7 @@ def write_daily_forecast(
     Writes nothing and returns False when the run date has no usable ticks.
     """
     needed = training_days([run_date], lookback_days)
-    window = usable.where(F.col("date").isin(needed))
+    window = usable.where(on_days(F.col("date"), needed))
     if window.where(F.col("date") == F.lit(run_date)).limit(1).count() == 0:
         return False
     write_forecast(run_forecasts(window, [run_date], lookback_days), forecast_path)
@@ -98,9 +96,9 @@ def refresh_forecasts(
     if not days:
         return
     needed = training_days(days, lookback_days)
-    ticks = read_ticks(spark, store_path).where(F.col("date").isin(needed))
+    ticks = read_ticks(spark, store_path).where(on_days(F.col("date"), needed))
     usable = usable_ticks(ticks, compacted=True)
-    present = [r[0] for r in usable.where(F.col("date").isin(days)).select("date").distinct().collect()]
+    present = [r[0] for r in usable.where(on_days(F.col("date"), days)).select("date").distinct().collect()]
     if originals:
         _keep_originals(spark, forecast_path, originals, days)
     if present:
@@ -120,14 +118,14 @@ def _keep_originals(spark: SparkSession, forecast_path: str, originals: str, day
     if not new:
         return
     if path_exists(spark, forecast_path):
-        write_forecast(read_forecasts(spark, forecast_path).where(F.col("run_date").isin(new)), f"{originals}/rows")
+        write_forecast(read_forecasts(spark, forecast_path).where(on_days(F.col("run_date"), new)), f"{originals}/rows")
     spark.createDataFrame([(d,) for d in new], "run_date date").coalesce(1).write.mode("append").parquet(noted)
 
 
 def _restore_originals(spark: SparkSession, forecast_path: str, originals: str, days: list) -> None:
     held = []
     if path_exists(spark, f"{originals}/rows"):
-        rows = read_forecasts(spark, f"{originals}/rows").where(F.col("run_date").isin(days))
+        rows = read_forecasts(spark, f"{originals}/rows").where(on_days(F.col("run_date"), days))
         held = [r[0] for r in rows.select("run_date").distinct().collect()]
         if held:
             write_forecast(rows, forecast_path)

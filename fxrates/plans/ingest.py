@@ -28,7 +28,6 @@ def ingest_payloads(
     tz: str = "UTC",
     load: str | None = None,
     before_write=None,
-    filing_slack_days: int | None = None,
 ) -> list:
     """Decode, validate and upsert a batch of payloads; quarantine refusals.
 
@@ -36,16 +35,14 @@ def ingest_payloads(
     quote wins, untouched days stay as they are); refused payloads and
     entries go to ``quarantine_path`` under load ``load`` together with their
     reason. Replaying the same batch leaves both unchanged. Returns the
-    touched dates; without ``load`` the batch's own content names it. ``before_write`` and ``filing_slack_days`` are passed to
+    touched dates; without ``load`` the batch's own content names it. ``before_write`` is passed to
     :func:`fxrates.sources.store.upsert_ticks`.
     """
     load = load or _content_name(payloads)
     classified = classify_payloads(payloads, tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_by_load(refusals(classified), quarantine_path, load)
-        return upsert_ticks(
-            spark, good_ticks(classified), store_path, staging, before_write, filing_slack_days
-        )
+        return upsert_ticks(spark, good_ticks(classified), store_path, staging, before_write)
     finally:
         classified.unpersist()
 

@@ -4,7 +4,7 @@ Each payload is parsed once with ``from_json`` against a fixed schema; rate
 maps are read as ``map<string,string>`` so that a quoted number in one entry
 does not void the whole map, and each value is then typed by
 :func:`fxrates.functions.json_number`. A payload is only trusted when the
-whole text parses as a JSON object (``json_object_keys`` is non-NULL), so a
+whole text parses as a JSON object, so a
 truncated body never yields the fields parsed before the cut.
 """
 
@@ -23,17 +23,23 @@ MISSING_FIELDS = "missing_fields"
 BAD_RATE = "bad_rate"
 
 
-#: Instants a tick can be filed under: years 1 to 9999 in any time zone.
-FIRST_EPOCH, LAST_EPOCH = -62135510400, 253402214399
+#: First and last second, and first and last day since 1970, of the years 1 to 9999.
+FIRST_EPOCH, LAST_EPOCH = -62135596800, 253402300799
+FIRST_DAY, LAST_DAY = -719162, 2932896
 
 _STRICT = {"allowSingleQuotes": "false"}
 
 
 def _is_object(payload: Column) -> Column:
-    """The whole text is one JSON object: nothing after it, no second one, no single quotes."""
+    """The whole text is one JSON object: nothing after it, no second one, no single quotes.
+
+    As an array's only element the text must be one value. A text that closes the
+    array itself passes that test, but not the second one, with a further element.
+    """
     alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    closed = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
     strict = F.from_json(payload, "map<string,string>", _STRICT).isNotNull()
-    return F.coalesce(F.json_object_keys(payload).isNotNull() & alone & strict, F.lit(False))
+    return F.coalesce(alone & closed & strict, F.lit(False))
 
 
 def _last_of_each_key(rates: Column) -> Column:
@@ -88,15 +94,18 @@ def classify_payloads(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
     for a good tick. A payload refused as a whole gives one row with a NULL
     currency and reason ``malformed`` or ``missing_fields``; an entry of a
     good payload whose value is not a finite number gives ``bad_rate``. An
-    instant outside the years 1 to 9999 cannot be filed and counts as missing.
+    instant outside the years 1 to 9999, in UTC or by its day in ``tz``, cannot
+    be filed and counts as missing.
     """
     parsed = parse_rate_payloads(payloads)
+    ts = F.timestamp_seconds(F.when(F.col("epoch").between(FIRST_EPOCH, LAST_EPOCH), F.col("epoch")))
+    day = local_day(ts, tz)
     extra = [c for c in ("received_at",) if c in parsed.columns]
     payload_reason = (
         F.when(~F.col("is_object"), F.lit(MALFORMED))
         .when(
-            F.col("epoch").isNull()
-            | ~F.col("epoch").between(FIRST_EPOCH, LAST_EPOCH)
+            day.isNull()
+            | ~F.unix_date(day).between(FIRST_DAY, LAST_DAY)
             | F.col("rates").isNull()
             | (F.size(F.col("rates")) == 0),
             F.lit(MISSING_FIELDS),
@@ -112,14 +121,13 @@ def classify_payloads(payloads: DataFrame, tz: str = "UTC") -> DataFrame:
         ),
     )
     rate = json_number(F.col("raw"))
-    ts = F.timestamp_seconds(F.when(F.col("epoch").between(FIRST_EPOCH, LAST_EPOCH), F.col("epoch")))
     return staged.select(
         "seq",
         *extra,
         "currency",
         rate.alias("rate"),
         F.when(F.col("payload_reason").isNull(), ts).alias("timestamp"),
-        F.when(F.col("payload_reason").isNull(), local_day(ts, tz)).alias("date"),
+        F.when(F.col("payload_reason").isNull(), day).alias("date"),
         F.coalesce(
             F.col("payload_reason"), F.when(rate.isNull(), F.lit(BAD_RATE))
         ).alias("reason"),

@@ -5,7 +5,8 @@ row per exact (currency, timestamp) after :func:`upsert_ticks`. Files are
 written through a ``rebalance`` on the partition column (adaptive execution
 splits a heavy day and merges light ones into few large files) and sorted
 by timestamp inside each day so Parquet row-group statistics prune time
-ranges.
+ranges. ``<path>/_quote_days`` says which quotes each day holds, so that an
+upsert opens few days.
 
 Append store layout (every version kept):
 ``<path>/date=<yyyy-MM-dd>/load=<id>/part-*.parquet``. Each load is written
@@ -27,12 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fxrates import schemas
+from fxrates.functions import on_days, utc_day
 from fxrates.operators.versions import dedupe_ticks
 from fxrates.workspace import path_exists, remove_own, rename
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: A second later than any timestamp (the year 10000).
 LAST_SECOND = 253_402_300_800
+#: The index of a tick store lies inside it, under a name that readers of the store skip.
+QUOTE_INDEX = "_quote_days"
+QUOTE_DAYS = "date date, quote_day int, first bigint, last bigint"
 TICK_ORDER = ["seq", "currency", "rate", "timestamp", "date"]
 APPEND_SCHEMA = StructType(list(schemas.TICK.fields) + [StructField("load", StringType())])
 
@@ -57,17 +62,37 @@ def read_ticks(
     return df
 
 
-def read_quote_folders(spark: SparkSession, path: str) -> DataFrame:
-    """Ticks of a history kept as one Parquet dataset per quote time.
+def read_quote_folders(spark: SparkSession, path: str, seq_shift: int = -LAST_SECOND) -> DataFrame:
+    """Ticks of a history kept as many small Parquet datasets, one per quote time.
 
-    The datasets lie at ``<path>/<yyyy-MM-dd>/<HH-mm-ss>.parquet`` and hold
-    currency, rate, timestamp and date. They know no arrival order, so ``seq``
-    follows the quote time, below zero: any payload that lands later wins.
-    Pass the result to :func:`compact_store` to make a tick store of it.
+    The datasets lie anywhere below ``path``, usually at
+    ``<yyyy-MM-dd>/<HH-mm-ss>.parquet``, and hold currency, rate, timestamp and
+    date. They know no arrival order, so ``seq`` is the quote time in whole
+    seconds since 1970 plus ``seq_shift``; by default that lies below zero, and any
+    payload that lands later wins. Where several datasets hold the same quote,
+    the one with the latest date, then the greatest rate, counts. A missing path
+    raises.
     """
     columns = StructType([f for f in schemas.TICK.fields if f.name != "seq"])
     rows = spark.read.schema(columns).option("recursiveFileLookup", "true").parquet(path)
-    return rows.withColumn("seq", F.unix_seconds("timestamp") - F.lit(LAST_SECOND)).select(*TICK_ORDER)
+    last = rows.groupBy("currency", "timestamp").agg(F.max(F.struct("date", "rate")).alias("last"))
+    return last.select(
+        (F.unix_seconds("timestamp") + seq_shift).alias("seq"), "currency", "last.rate", "timestamp", "last.date"
+    )
+
+
+def read_forecast_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Forecasts of a history whose run date stands only in the folder name.
+
+    Each run is a Parquet dataset at ``<path>/<yyyy-MM-dd>/forecast.parquet``
+    with date, currency and forecasted_rate. A missing path raises, and so does a
+    dataset in a folder without a date.
+    """
+    columns = StructType([f for f in schemas.FORECAST.fields if f.name != "run_date"])
+    rows = spark.read.schema(columns).option("recursiveFileLookup", "true").parquet(path)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r".*/(\d{4}-\d{2}-\d{2})/forecast\.parquet(/[^/]*)?$", 1)
+    run_date = F.coalesce(folder.try_cast("date"), F.raise_error(F.concat(F.lit("no run date in "), "_metadata.file_path")))
+    return rows.select(run_date.cast("date").alias("run_date"), "date", "currency", "forecasted_rate")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -129,13 +154,43 @@ def compact_store(ticks: DataFrame, path: str) -> None:
     rename(ticks.sparkSession, beside, path)
 
 
+def quote_days(ticks: DataFrame) -> DataFrame:
+    """Which quotes each filed day holds: ``date, quote_day`` (days since 1970, UTC) and ``first, last`` in microseconds.
+
+    One row per pair, so the table grows with the calendar and not with the
+    ticks. Ticks without a timestamp form a pair with a NULL ``quote_day``.
+    """
+    at = F.unix_micros("timestamp")
+    return ticks.groupBy("date", F.unix_date(utc_day(F.col("timestamp"))).alias("quote_day")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last")
+    )
+
+
+def read_quote_days(spark: SparkSession, store_path: str) -> DataFrame:
+    """:func:`quote_days` of a tick store, from its index if it has one."""
+    path = f"{store_path.rstrip('/')}/{QUOTE_INDEX}"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.schema(QUOTE_DAYS).parquet(path)
+    return quote_days(read_ticks(spark, store_path))
+
+
+def days_holding(index: DataFrame, quotes: DataFrame) -> list[dt.date | None]:
+    """Filed days of ``index`` that may hold a quote of ``quotes``; both are tables of :func:`quote_days`."""
+    wanted = quotes.groupBy(F.col("quote_day").alias("_day")).agg(F.min("first").alias("_first"), F.max("last").alias("_last"))
+    overlap = F.col("quote_day").isNull() | (F.col("first") <= F.col("_last")) & (F.col("last") >= F.col("_first"))
+    return _days(index.join(wanted, F.col("quote_day").eqNullSafe(F.col("_day")) & overlap))
+
+
+def _days(rows: DataFrame) -> list[dt.date | None]:
+    return [r[0] for r in rows.select("date").distinct().collect()]
+
+
 def upsert_ticks(
     spark: SparkSession,
     new_ticks: DataFrame,
     store_path: str,
     staging: str,
     before_write: Callable[[list], None] | None = None,
-    filing_slack_days: int | None = None,
 ) -> list:
     """Merge new ticks into a store keeping the highest seq per (currency, timestamp).
 
@@ -150,46 +205,37 @@ def upsert_ticks(
     caller can record which days a batch touches before that information is
     overwritten.
 
-    By default the probe for stored versions of the batch's quotes opens every
-    day folder (filtered by the batch's time range inside each file), since a
-    quote may be filed under any day. A store whose filed day never differs
-    from the quote's UTC day by more than ``filing_slack_days`` can pass that
-    bound, and the probe then only lists the day folders around the batch.
+    A quote may be filed under any day. The store's index (:func:`quote_days`)
+    tells which filed days hold quotes of the batch's time ranges, and only
+    those are opened. A store without an index gets one from a single scan.
+    All writes to a store with an index must go through this function.
     """
     own = f"{staging.rstrip('/')}/upsert-{uuid.uuid4().hex}"
     try:
-        return _upsert(spark, new_ticks, store_path, own, before_write, filing_slack_days)
+        return _upsert(spark, new_ticks, store_path, own, before_write)
     finally:
         remove_own(spark, own)
 
 
-def _upsert(spark, new_ticks, store_path, own, before_write, filing_slack_days) -> list:
+def _upsert(spark, new_ticks, store_path, own, before_write) -> list:
     batch_path = f"{own}/batch"
     merged_path = f"{own}/merged"
     dedupe_ticks(new_ticks).select(*TICK_ORDER).write.mode("overwrite").parquet(batch_path)
     batch = read_ticks(spark, batch_path)
+    batch_days = set(_days(batch))
     if not path_exists(spark, store_path):
-        dates = [r[0] for r in batch.select("date").distinct().collect()]
         if before_write is not None:
-            before_write(dates)
+            before_write(list(batch_days))
         write_store(batch, store_path)
-        return dates
-    first, last, timeless = batch.agg(F.min("timestamp"), F.max("timestamp"), F.count_if(F.col("timestamp").isNull())).first()
-    if first is None and not timeless:
+        return list(batch_days)
+    if not batch_days:
         return []
+    index = read_quote_days(spark, store_path)
+    index.coalesce(1).write.parquet(f"{own}/index")
+    index = spark.read.schema(QUOTE_DAYS).parquet(f"{own}/index")
     store = read_ticks(spark, store_path)
-    near = F.col("timestamp").between(F.lit(first), F.lit(last)) if first is not None else F.lit(False)
-    probe = store.where(near | F.col("timestamp").isNull() if timeless else near)
-    if filing_slack_days is not None and not timeless:
-        slack = dt.timedelta(days=filing_slack_days)
-        probe = probe.where(
-            F.col("date").between(
-                F.lit(first.date() - slack - dt.timedelta(days=1)),
-                F.lit(last.date() + slack + dt.timedelta(days=1)),
-            )
-        )
     matches = (
-        probe
+        store.where(on_days(F.col("date"), days_holding(index, quote_days(batch))))
         .select("currency", "timestamp", "date", F.col("seq").alias("old_seq"))
         .join(
             batch.select(F.col("currency").alias("code"), F.col("timestamp").alias("instant"), F.col("seq").alias("new_seq")),
@@ -199,22 +245,21 @@ def _upsert(spark, new_ticks, store_path, own, before_write, filing_slack_days)
         .agg(F.max((F.col("old_seq") < F.col("new_seq")).cast("int")).alias("replaced"))
     )
     stored_days = {r[0]: bool(r[1]) for r in matches.collect()}
-    batch_days = {r[0] for r in batch.select("date").distinct().collect()}
     touched = sorted(
         batch_days | {d for d, replaced in stored_days.items() if replaced},
         key=lambda d: (d is None, d),
     )
     rewrite = batch_days | set(stored_days)
-    days = [d for d in rewrite if d is not None]
-    in_days = F.col("date").isin(days) if days else F.lit(False)
-    if None in rewrite:
-        in_days = in_days | F.col("date").isNull()
-    merged = dedupe_ticks(store.where(in_days).unionByName(batch))
+    merged = dedupe_ticks(store.where(on_days(F.col("date"), rewrite)).unionByName(batch))
     merged.select(*TICK_ORDER).write.mode("overwrite").parquet(merged_path)
     merged = read_ticks(spark, merged_path)
-    kept_days = {r[0] for r in merged.select("date").distinct().collect()}
+    kept_days = set(_days(merged))
     if before_write is not None:
         before_write(touched)
+    # The index goes first and keeps the old pairs: after a failure between the
+    # two writes it names days too many, never too few.
+    both = index.unionByName(quote_days(merged)).groupBy("date", "quote_day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    both.coalesce(1).write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/{QUOTE_INDEX}")
     write_store(merged, store_path, replace_days=True)
     emptied = [d for d in rewrite if d not in kept_days]
     if emptied:

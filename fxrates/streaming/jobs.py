@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fxrates import schemas
+from fxrates.functions import days_around, on_days, utc_day
 from fxrates.operators.bars import daily_ohlc
 from fxrates.operators.verify import latest_per_currency, reconcile_history
 from fxrates.operators.versions import usable_ticks
 from fxrates.plans.forecasting import refresh_forecasts
 from fxrates.plans.ingest import append_ingest, ingest_payloads
 from fxrates.sources.payloads import decode_comparison_payloads, normalize_ticks
-from fxrates.sources.store import clear_partitions, read_ticks, write_by_load
+from fxrates.sources.store import QUOTE_DAYS, clear_partitions, read_quote_days, read_ticks, write_by_load
 from fxrates.workspace import path_exists
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -150,14 +150,9 @@ def start_forecast(
     """
 
     def refresh(spark: SparkSession, touched: list, batch_id: int) -> None:
-        run_dates = set()
-        for d in touched:
-            if d is None:
-                continue
-            for k in range(lookback_days):
-                run_dates.add(d + dt.timedelta(days=k))
+        run_dates = days_around([d for d in touched if d is not None], after=lookback_days - 1)
         refresh_forecasts(
-            spark, store_path, forecast_path, sorted(run_dates), lookback_days,
+            spark, store_path, forecast_path, run_dates, lookback_days,
             originals=f"{staging_root}/original-forecasts",
         )
 
@@ -173,8 +168,7 @@ def build_daily_bars(spark: SparkSession, store_path: str, bars_path: str, days:
     """Write daily bars of a store (or of the given days only) partitioned by date."""
     ticks = read_ticks(spark, store_path)
     if days is not None:
-        real = [d for d in days if d is not None]
-        ticks = ticks.where(F.col("date").isin(real) if real else F.lit(False))
+        ticks = ticks.where(on_days(F.col("date"), [d for d in days if d is not None]))
     bars = daily_ohlc(usable_ticks(ticks, compacted=True))
     kept = None
     if days is not None:
@@ -262,7 +256,7 @@ def update_latest_rates(
     real = [d for d in touched if d is not None]
     if not real:
         return
-    stored = read_ticks(spark, store_path).where(F.col("date").isin(real))
+    stored = read_ticks(spark, store_path).where(on_days(F.col("date"), real))
     winners = stored.join(
         batch_ticks.select("currency", "timestamp", "seq"), ["currency", "timestamp", "seq"], "left_semi"
     )
@@ -307,7 +301,10 @@ def start_latest_rates(
     tz: str = "UTC",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Upsert each batch and keep an always-current table of latest rates."""
+    """Upsert each batch and keep an always-current table of latest rates.
+
+    Without such a table, the first batch builds it from the whole store.
+    """
 
     stream = _stream_id(payloads.sparkSession, checkpoint)
 
@@ -317,9 +314,12 @@ def start_latest_rates(
         touched = ingest_payloads(
             spark, df, store_path, quarantine_path, f"{staging}/upsert", tz, load=_load(stream, batch_id)
         )
-        update_latest_rates(
-            spark, store_path, latest_path, normalize_ticks(df, tz), touched, staging
-        )
+        if path_exists(spark, f"{latest_path}/_SUCCESS"):
+            update_latest_rates(
+                spark, store_path, latest_path, normalize_ticks(df, tz), touched, staging
+            )
+        else:
+            build_latest_rates(spark, store_path, latest_path)
 
     return _start(payloads, step, checkpoint, trigger, "latest_rates")
 
@@ -334,26 +334,54 @@ def start_reconcile(
 ) -> StreamingQuery:
     """Reconcile each arriving feed snapshot with a static store, appending rows once.
 
-    The store's usable non-zero ticks are written once under ``staging_root``
-    and reused by every micro-batch.
+    At the start, the last tick of every currency and UTC day is kept under
+    ``staging_root``, with the index of the store's days. A micro-batch then
+    reads the ticks of its own snapshots' days and takes all earlier ones from
+    that small table.
     """
     spark = snapshots.sparkSession
-    usable = usable_ticks(read_ticks(spark, store_path), compacted=True).where(F.col("rate") != 0)
-    ticks_path = f"{staging_root}/ticks"
-    usable.write.mode("overwrite").parquet(ticks_path)
-    ticks = spark.read.parquet(ticks_path)
+    run = f"{staging_root}/closes-{uuid.uuid4().hex}"
+    usable = usable_ticks(read_ticks(spark, store_path), compacted=True)
+    last_of_each_day(usable.where(F.col("rate") != 0)).write.parquet(f"{run}/ticks")
+    read_quote_days(spark, store_path).coalesce(1).write.parquet(f"{run}/index")
 
     stream = _stream_id(snapshots.sparkSession, checkpoint)
 
     def step(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         feed = decode_comparison_payloads(df)
-        rows = reconcile_history(feed, s.read.parquet(ticks_path))
-        write_by_load(rows, out_path, _load(stream, batch_id))
+        closes = s.read.schema(DAY_CLOSES).parquet(f"{run}/ticks")
+        index = s.read.schema(QUOTE_DAYS).parquet(f"{run}/index")
+        days = [r[0] for r in df.select(utc_day(F.col("fetched_at"))).distinct().collect()]
+        ticks = ticks_known_on(read_ticks(s, store_path), closes, index, days)
+        write_by_load(reconcile_history(feed, ticks), out_path, _load(stream, batch_id))
 
     return _start(snapshots, step, checkpoint, trigger, "reconcile")
 
 
+DAY_CLOSES = "currency string, timestamp timestamp, rate double"
+
+
+def last_of_each_day(ticks: DataFrame) -> DataFrame:
+    """The latest tick of every currency and UTC day: ``currency, timestamp, rate``."""
+    day = F.unix_date(utc_day(F.col("timestamp"))).alias("day")
+    last = ticks.groupBy("currency", day).agg(F.max("timestamp").alias("timestamp"), F.max_by("rate", "timestamp").alias("rate"))
+    return last.select("currency", "timestamp", "rate")
+
+
+def ticks_known_on(store: DataFrame, closes: DataFrame, index: DataFrame, days: list) -> DataFrame:
+    """Ticks that an as-of lookup on the UTC days ``days`` may return.
+
+    All usable non-zero ticks quoted on those days, and of the other days the
+    last one of each currency. Only filed days that ``index`` names are read.
+    """
+    quoted = on_days(utc_day(F.col("timestamp")), days)
+    filed = index.where(on_days(F.date_from_unix_date("quote_day"), days)).select("date").distinct().collect()
+    near = store.where(on_days(F.col("date"), [r[0] for r in filed]) & quoted)
+    near = usable_ticks(near, compacted=True).where(F.col("rate") != 0)
+    return near.select("currency", "timestamp", "rate").unionByName(closes.where(~quoted))
+
+
 def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows written by load, without the load column."""
     full = StructType(list(schema.fields) + [StructField("load", StringType())])

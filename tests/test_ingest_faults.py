@@ -28,7 +28,8 @@ def body(rates='{"IDR":1.5}', epoch=EPOCH):
 
 
 # The odd bodies below are made up for these tests.
-@pytest.mark.parametrize("text", [body() + " trailing", body() + body(), f"{body()},{body()}", body().replace('"', "'"), body()[:-1], "[]", ""])
+@pytest.mark.parametrize("text", [body() + " trailing", body() + body(), f"{body()},{body()}", body().replace('"', "'"), body()[:-1], "[]", "",
+                                  body() + "]", body() + "] x", body() + ",1]", body() + "}", "[" + body() + "]", "5", "null"])
 def test_text_that_is_not_one_object_is_malformed(spark, text):
     assert [r["reason"] for r in rejected_payloads(landed(spark, text)).collect()] == ["malformed"]
 
@@ -50,6 +51,31 @@ def test_instants_beyond_the_calendar_do_not_stop_ingest(spark, scratch):
         assert spark.read.parquet(f"{scratch}/refused").count() == 2
 
 
+@pytest.mark.parametrize("text", [" " + body() + "\n", "\t" + body('{ "IDR" : 1.5 }')])
+def test_white_space_around_an_object_is_fine(spark, text):
+    assert [r["rate"] for r in normalize_ticks(landed(spark, text)).collect()] == [1.5]
+
+
+def test_ancient_and_far_instants_are_stored(spark, scratch):
+    epochs = {-62000000000: "0005-04-19", -62135596800: "0001-01-01", -20000000000: "1336-03-23", 253402300799: "9999-12-31", EPOCH: "2024-01-02"}
+    bodies = [body(epoch=e) for e in (*epochs, -62135596801, 253402300800)]
+    for _ in range(2):
+        ingest_payloads(spark, landed(spark, *bodies), f"{scratch}/ticks", f"{scratch}/refused", f"{scratch}/staging")
+        rows = read_ticks(spark, f"{scratch}/ticks").select(F.unix_seconds("timestamp"), F.col("date").cast("string")).collect()
+        assert {r[0]: r[1] for r in rows} == epochs and len(rows) == len(epochs)
+    refused = spark.read.parquet(f"{scratch}/refused").collect()
+    assert sorted((r["seq"], r["reason"]) for r in refused) == [(6, "missing_fields"), (7, "missing_fields")]
+
+
+def test_stream_goes_on_after_an_ancient_instant(spark, scratch):
+    landed(spark, body(epoch=-62000000000), body()).coalesce(1).write.parquet(f"{scratch}/in")
+    source = jobs.landed_stream(spark, f"{scratch}/in")
+    jobs.start_forecast(source, f"{scratch}/ticks", f"{scratch}/forecasts", f"{scratch}/refused", f"{scratch}/checkpoint", f"{scratch}/staging", lookback_days=2).awaitTermination()
+    assert read_ticks(spark, f"{scratch}/ticks").count() == 2
+    runs = {r[0]: r[1] for r in read_forecasts(spark, f"{scratch}/forecasts").groupBy(F.year("run_date")).count().collect()}
+    assert runs == {5: 30, 2024: 30}
+
+
 def test_upsert_keeps_one_version_of_a_quote_without_time(spark, scratch):
     tick = lambda seq, rate: spark.createDataFrame([("IDR", rate, None, AT.date(), seq)], TICK)
     for seq, rate in ((1, 1.0), (2, 2.0)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from fxrates import schemas
 from fxrates.operators.trend import forecast_by_run_date
 from fxrates.operators.versions import usable_ticks
 from fxrates.plans.ingest import append_ingest, ingest_payloads
-from fxrates.sources.store import read_append_store, read_forecasts, read_ticks, upsert_ticks, write_forecast
+from fxrates.sources.store import read_append_store, read_forecasts, read_quote_days, read_ticks, upsert_ticks, write_forecast
 from fxrates.streaming import jobs
 
 # Made-up provider responses for the test, delivered in three batches.
@@ -259,20 +260,97 @@ def test_replayed_batch_refreshes_days_touched_before_a_failure(spark, scratch):
     assert {r.forecasted_rate for r in rows if r.run_date == dt.date(2024, 1, 2)} == {1.0}
 
 
-def test_bounded_probe_gives_the_same_store(spark, scratch):
-    old = spark.createDataFrame(
-        [("IDR", 1.0, dt.datetime(2024, 1, 1, 23), dt.date(2024, 1, 2), 1),
-         ("EUR", 2.0, dt.datetime(2024, 3, 1, 5), dt.date(2024, 3, 1), 2)],
-        "currency string, rate double, timestamp timestamp, date date, seq bigint",
-    )
-    new = spark.createDataFrame(
-        [("IDR", 3.0, dt.datetime(2024, 1, 1, 23), dt.date(2024, 1, 1), 9)], old.schema
-    )
-    results = []
-    for slack in (None, 1):
-        store = f"{scratch}/ticks-{slack}"
-        upsert_ticks(spark, old, store, f"{scratch}/a-{slack}")
-        upsert_ticks(spark, new, store, f"{scratch}/b-{slack}", filing_slack_days=slack)
-        results.append(snapshot(read_ticks(spark, store)))
-    assert results[0] == results[1]
-    assert len(results[0]) == 2
+TICK = "currency string, rate double, timestamp timestamp, date date, seq bigint"
+
+
+def spoil(store, day):
+    """Fill the day's files with text made up for the test, so that reading them fails."""
+    files = glob.glob(f"{store}/date={day}/*.parquet")
+    assert files
+    for name in files:
+        for old in (name, os.path.join(os.path.dirname(name), f".{os.path.basename(name)}.crc")):
+            if os.path.exists(old):
+                os.remove(old)
+        with open(name, "w") as f:
+            f.write("not parquet")
+
+
+def test_late_quote_opens_only_days_that_may_hold_it(spark, scratch):
+    first = dt.datetime(2024, 1, 1, 20)
+    rows = [("IDR", 1.0, first + dt.timedelta(days=n), first.date() + dt.timedelta(days=n), n) for n in range(31)]
+    # The quote of January 1 is filed a day late.
+    rows[0] = rows[0][:3] + (dt.date(2024, 1, 2), 0)
+    store = f"{scratch}/ticks"
+    upsert_ticks(spark, spark.createDataFrame(rows, TICK), store, f"{scratch}/s")
+    newest = ("IDR", 2.0, first + dt.timedelta(days=31), dt.date(2024, 2, 1), 40)
+    upsert_ticks(spark, spark.createDataFrame([newest], TICK), store, f"{scratch}/s")
+    # Files that were filled with text do not stop an upsert that has no quotes of their days.
+    spoil(store, "2024-01-15")
+    batch = [newest[:1] + (3.0,) + newest[2:4] + (50,), ("IDR", 4.0, first, first.date(), 51)]
+    touched = upsert_ticks(spark, spark.createDataFrame(batch, TICK), store, f"{scratch}/s")
+    assert touched == [dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 2, 1)]
+    kept = read_ticks(spark, store).where("date <> '2024-01-15'").select("rate", "date", "seq")
+    want = [(1.0, r[3], r[4]) for r in rows[1:] if r[4] != 14] + [(4.0, first.date(), 51), (3.0, dt.date(2024, 2, 1), 50)]
+    assert snapshot(kept) == sorted(want)
+
+
+def test_index_covers_quotes_filed_under_any_day(spark, scratch):
+    at = dt.datetime(2024, 1, 1, 23)
+    old = [("IDR", 1.0, at, dt.date(2020, 5, 5), 1), (None, 2.0, at, None, 2), ("EUR", 3.0, None, dt.date(2024, 3, 1), 3)]
+    new = [("IDR", 4.0, at, dt.date(2024, 1, 1), 9), (None, 5.0, at, dt.date(2024, 1, 1), 9), ("EUR", 6.0, None, None, 9)]
+    store = f"{scratch}/ticks"
+    for rows in (old, new, old):
+        upsert_ticks(spark, spark.createDataFrame(rows, TICK), store, f"{scratch}/s")
+    assert sorted(r.rate for r in read_ticks(spark, store).collect()) == [4.0, 5.0, 6.0]
+
+
+def test_latest_rates_start_from_nothing(spark, scratch):
+    def start(source):
+        return jobs.start_latest_rates(source, f"{scratch}/ticks", f"{scratch}/latest", f"{scratch}/q", f"{scratch}/ck", f"{scratch}/st")
+
+    run_stream(spark, scratch, start)
+    rows = {r.currency: (r.rate, r.seq) for r in jobs.read_latest_rates(spark, f"{scratch}/latest").collect()}
+    assert rows == {"IDR": (15520.5, 4), "EUR": (0.92, 8)}
+
+
+def snapshots(spark, rows):
+    return spark.createDataFrame(rows, schemas.COMPARISON_PAYLOAD)
+
+
+def test_stream_reconciles_with_ticks_of_earlier_days(spark, scratch):
+    day = lambda d, h, m=0: dt.datetime(2024, 1, d, h, m)
+    ticks = [
+        ("IDR", 10.0, day(1, 5), dt.date(2024, 1, 1), 1),
+        ("IDR", 20.0, day(1, 23, 59), dt.date(2024, 1, 2), 2),  # filed a day late
+        ("IDR", 0.0, day(4, 1), dt.date(2024, 1, 4), 3),  # a zero rate is never compared
+        ("IDR", 40.0, day(4, 12), dt.date(2024, 1, 4), 4),
+        ("EUR", 2.0, day(4, 12), dt.date(2024, 1, 4), 5),
+    ]
+    upsert_ticks(spark, spark.createDataFrame(ticks, TICK), f"{scratch}/ticks", f"{scratch}/s")
+    body = '{"conversion_rates":{"IDR":50,"EUR":1}}'
+    fetched = [(1, day(1, 4), body), (2, day(1, 5), body), (3, day(3, 9), body), (4, day(4, 11, 59), body), (5, day(4, 12), body)]
+    for n, row in enumerate(fetched):
+        snapshots(spark, [row]).coalesce(1).write.parquet(f"{scratch}/in/{n}")
+    for _ in range(2):  # a restart adds nothing
+        source = jobs.landed_stream(spark, f"{scratch}/in/*", schemas.COMPARISON_PAYLOAD, files_per_batch=2)
+        q = jobs.start_reconcile(source, f"{scratch}/ticks", f"{scratch}/out", f"{scratch}/ck", f"{scratch}/st")
+        q.awaitTermination()
+        assert q.exception() is None
+        rows = jobs.read_loads(spark, f"{scratch}/out", schemas.RECONCILED).collect()
+        found = sorted((r.seq, r.currency, r.stored_rate, r.age_seconds, r.difference) for r in rows)
+        assert found == [
+            (2, "IDR", 10.0, 0, 40.0), (3, "IDR", 20.0, 33 * 3600 + 60, 30.0), (4, "IDR", 20.0, 60 * 3600, 30.0),
+            (5, "EUR", 2.0, 0, 1.0), (5, "IDR", 40.0, 0, 10.0),
+        ]
+
+
+def test_snapshot_reads_only_the_ticks_of_its_day(spark, scratch):
+    ticks = [("IDR", float(d), dt.datetime(2024, 1, d, 6), dt.date(2024, 1, d), d) for d in range(1, 10)]
+    store = f"{scratch}/ticks"
+    upsert_ticks(spark, spark.createDataFrame(ticks, TICK), store, f"{scratch}/s")
+    jobs.last_of_each_day(read_ticks(spark, store)).write.parquet(f"{scratch}/closes")
+    read_quote_days(spark, store).write.parquet(f"{scratch}/index")
+    spoil(store, "2024-01-04")
+    closes, index = spark.read.parquet(f"{scratch}/closes"), spark.read.parquet(f"{scratch}/index")
+    known = jobs.ticks_known_on(read_ticks(spark, store), closes, index, [dt.date(2024, 1, 8)])
+    assert sorted(r.rate for r in known.collect()) == [float(d) for d in range(1, 10)]
