@@ -92,3 +92,18 @@ def latest_at_or_before(
     return out.where(F.col("stored_at").isNotNull()).drop(
         "_hour", "_in_ts", "_in_rate", "_out_ts", "_out_rate"
     )
+
+
+def with_latest(rows: DataFrame, ticks: DataFrame, at: str) -> DataFrame:
+    """Every row of ``rows`` with stored_rate and stored_at, the latest tick at or before ``rows[at]``.
+
+    Repeated rows all stay, and so do rows without currency, instant or an
+    earlier tick, with NULLs. Each distinct (currency, instant) is looked up
+    once. Rows that cannot match skip the join, so they never pile up in one task.
+    """
+    complete = F.col("currency").isNotNull() & F.col(at).isNotNull()
+    keys = rows.where(complete).select("currency", at).distinct()
+    found = latest_at_or_before(keys, ticks, at, [at])
+    return rows.where(complete).join(found, ["currency", at], "left").unionByName(
+        rows.where(~complete), allowMissingColumns=True
+    )

@@ -139,3 +139,31 @@ def forecast_skill(store: DataFrame, usable: DataFrame) -> DataFrame:
         "skill",
         F.when(F.col("naive_mae") != 0, 1 - F.col("mae") / F.col("naive_mae")),
     )
+
+
+def forecast_bands(store: DataFrame, usable: DataFrame, tail: float = 0.05) -> DataFrame:
+    """Each currency's newest stored forecast with a band from earlier misses at the same lead.
+
+    A past error is realised minus forecasted rate, for target days up to the
+    newest run. The band leaves out the share ``tail`` of them at each end, so it
+    holds 90 % by default; without past errors it is NULL. Returns the forecast's
+    columns, past_errors (their number), low and high.
+    """
+    newest = store.groupBy("currency").agg(F.max("run_date").alias("newest"))
+    lead = F.datediff("date", "run_date").alias("lead")
+    past = matched_forecasts(store, usable).join(newest, "currency").where("date <= newest")
+    # One error per run at most, so a list is as long as the store has run dates.
+    past = past.groupBy("currency", lead).agg(F.sort_array(F.collect_list(-F.col("error"))).alias("errors"))
+    current = store.join(newest, "currency").where("run_date = newest").withColumn("lead", lead)
+    n = F.coalesce(F.size("errors"), F.lit(0))
+    cut = F.ceil(F.round(n * tail, 9)).cast("int")
+    error = lambda at: F.when(n > 0, F.get("errors", at))
+    return current.join(past, ["currency", "lead"], "left").select(
+        "currency",
+        "run_date",
+        "date",
+        "forecasted_rate",
+        n.cast("bigint").alias("past_errors"),
+        (F.col("forecasted_rate") + error(cut - 1)).alias("low"),
+        (F.col("forecasted_rate") + error(n - cut)).alias("high"),
+    )

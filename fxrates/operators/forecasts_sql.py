@@ -63,3 +63,16 @@ SELECT m.currency, CAST(m.date - m.run_date AS INTEGER) AS lead, count(*) AS day
 FROM m JOIN realised b ON b.currency = m.currency AND b.date = m.run_date
 GROUP BY 1, 2
 """
+
+FORECAST_BANDS = _MATCHED + """,
+newest AS (SELECT currency, max(run_date) AS newest FROM forecast_store GROUP BY currency),
+past AS (
+  SELECT currency, CAST(m.date - m.run_date AS INTEGER) AS lead, list_sort(list(-err)) AS errors, count(*) AS n
+  FROM m JOIN newest USING (currency) WHERE m.date <= newest GROUP BY ALL
+)
+SELECT f.currency, f.run_date, f.date, f.forecasted_rate, coalesce(p.n, 0) AS past_errors,
+       f.forecasted_rate + p.errors[CAST((p.n + 19) // 20 AS INTEGER)] AS low,
+       f.forecasted_rate + p.errors[CAST(p.n - (p.n + 19) // 20 + 1 AS INTEGER)] AS high
+FROM forecast_store f JOIN newest w ON f.currency = w.currency AND f.run_date = w.newest
+LEFT JOIN past p ON p.currency = f.currency AND p.lead = f.date - f.run_date
+"""

@@ -4,6 +4,7 @@ Each statement gives the final content of a store after the job has run
 over the tables ``rate_ticks``, ``quote_payloads`` and ``forecast_store``.
 """
 
+from fxrates.operators.verify_sql import VERIFY_STORE
 from fxrates.operators.versions_sql import USABLE_TICKS_CTE
 from fxrates.sources.payloads_sql import PAYLOAD_ENTRIES_CTE
 
@@ -98,3 +99,16 @@ WHERE run_date NOT IN (SELECT run_date FROM new_runs)
 UNION ALL
 SELECT run_date, date, currency, forecasted_rate FROM new_runs
 """
+
+_VERIFIED_AFTER = VERIFY_STORE.replace("WITH " + USABLE_TICKS_CTE, _AFTER)
+_FORECAST_AFTER = _AFTER + """,
+fresh AS (SELECT currency, avg(rate) AS forecasted_rate FROM usable WHERE date = DATE '2024-06-30' GROUP BY currency)
+SELECT * FROM fresh
+UNION ALL
+SELECT currency, forecasted_rate FROM forecast_store
+WHERE run_date = DATE '2024-06-30' AND date = DATE '2024-07-01' AND NOT EXISTS (SELECT 1 FROM fresh)
+"""
+
+DAILY_ROUND = f"""
+SELECT v.*, f.forecasted_rate FROM ({_VERIFIED_AFTER}) v LEFT JOIN ({_FORECAST_AFTER}) f ON v.currency = f.currency
+"""

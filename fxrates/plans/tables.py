@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxrates import schemas
-from fxrates.operators import bars, crossrates, forecasts, quality, trend, verify, versions
+from fxrates.operators import bars, crossrates, fallback, forecasts, quality, repair, trend, tuning, verify, versions
 from fxrates.plans import forecasting
 from fxrates.plans import ingest as ingest_jobs
+from fxrates.plans.rounds import daily_round as round_job
 from fxrates.plans.verification import verify_store as verification_job
 from fxrates.sources import payloads as pl
 from fxrates.sources import store
@@ -483,3 +484,37 @@ def forecast_skill(spark: SparkSession, d: str) -> DataFrame:
 
 def code_aliases(spark: SparkSession, d: str) -> DataFrame:
     return quality.code_aliases(_ticks(spark, d))
+
+
+# Jobs and tables over several sources.
+
+def daily_round(spark: SparkSession, d: str) -> DataFrame:
+    """One whole round over the given tables: the watchlist, verified after ingest, with the next day's forecast."""
+    work = new_work_dir(spark, "daily_round")
+    report = round_job(
+        spark, _quotes(spark, d), store.read_table(spark, d, "comparison_payloads"), _watchlist(spark, d),
+        _seed_store(spark, d, work), _seed_forecasts(spark, d, work),
+        f"{work}/quarantine", f"{work}/staging", DEFAULT_RUN_DATE,
+    )
+    return report.watchlist
+
+
+def daily_rates_with_fallback(spark: SparkSession, d: str) -> DataFrame:
+    return fallback.daily_rates_with_fallback(_usable(spark, d), _feed(spark, d))
+
+
+def tuned_forecast(spark: SparkSession, d: str) -> DataFrame:
+    origins = trend.month_ends(BACKTEST_FIRST_ORIGIN, BACKTEST_LAST_ORIGIN)
+    return tuning.tuned_forecast(_usable(spark, d), origins)
+
+
+def forecast_bands(spark: SparkSession, d: str) -> DataFrame:
+    return forecasts.forecast_bands(_forecast_store(spark, d), _usable(spark, d))
+
+
+def repair_store(spark: SparkSession, d: str) -> DataFrame:
+    """The tick table as a repaired, date-partitioned store; unusable rows go to a quarantine beside it."""
+    work, ticks = new_work_dir(spark, "repair_store"), _ticks(spark, d)
+    store.new_store(repair.repaired_ticks(ticks), f"{work}/ticks")
+    repair.unusable_ticks(ticks).write.parquet(f"{work}/quarantine")
+    return _tick_columns(store.read_ticks(spark, f"{work}/ticks"))

@@ -28,13 +28,15 @@ def verify_store(
     comparison_payloads: DataFrame,
     watchlist: DataFrame,
     recent_n: int = 5,
+    compacted: bool = False,
 ) -> VerificationReport:
     """Profile, newest ticks, coverage and watchlist reconciliation of a store.
 
-    A missing store raises instead of reporting zeros.
+    A missing store raises instead of reporting zeros. ``compacted`` says that
+    the store holds one version per quote.
     """
     ticks = read_ticks(spark, store_path)
-    usable = usable_ticks(ticks)
+    usable = usable_ticks(ticks, compacted)
     feed = decode_comparison_payloads(comparison_payloads)
     return VerificationReport(
         profile=store_profile(ticks),

@@ -141,16 +141,21 @@ def clear_partitions(
 
 
 def compact_store(ticks: DataFrame, path: str) -> None:
-    """Write one version per quote (the highest seq) as a new date-partitioned store.
+    """Write one version per quote (the highest seq) as a new date-partitioned store; see :func:`new_store`."""
+    new_store(dedupe_ticks(ticks), path)
 
-    ``path`` must not exist yet: the compacted store only becomes visible
+
+def new_store(ticks: DataFrame, path: str) -> None:
+    """Write ticks, one version per quote, as a new date-partitioned store.
+
+    ``path`` must not exist yet: the store only becomes visible
     to readers once it is complete (readers are pointed at it afterwards),
     so nobody ever reads a half-written store.
     """
     if path_exists(ticks.sparkSession, path):
-        raise ValueError(f"{path} exists; compact into a new location")
+        raise ValueError(f"{path} exists; write into a new location")
     beside = f"{path.rstrip('/')}-writing-{uuid.uuid4().hex}"
-    write_store(dedupe_ticks(ticks), beside)
+    write_store(ticks, beside)
     rename(ticks.sparkSession, beside, path)
 
 

@@ -9,9 +9,12 @@ import pytest
 from fxrates.operators import (
     bars_sql,
     crossrates_sql,
+    fallback_sql,
     forecasts_sql,
     quality_sql,
+    repair_sql,
     trend_sql,
+    tuning_sql,
     verify_sql,
     versions_sql,
 )
@@ -77,6 +80,9 @@ CASES = {
     "rejection_summary": (tables.rejection_summary, payloads_sql.REJECTION_SUMMARY, ["day", "reason"]),
     "duplicate_payloads": (tables.duplicate_payloads, payloads_sql.DUPLICATE_PAYLOADS, ["first_seq"]),
     "decode_comparison_payloads": (tables.decode_comparison_payloads, payloads_sql.DECODE_COMPARISON_PAYLOADS, ["seq", "currency"]),
+    "daily_rates_with_fallback": (tables.daily_rates_with_fallback, fallback_sql.DAILY_RATES_WITH_FALLBACK, ["currency", "date"]),
+    "tuned_forecast": (tables.tuned_forecast, tuning_sql.TUNED_FORECAST, ["currency", "date"]),
+    "forecast_bands": (tables.forecast_bands, forecasts_sql.FORECAST_BANDS, ["currency", "date"]),
     "upsert_changes": (tables.upsert_changes, jobs_sql.UPSERT_CHANGES, ["currency", "timestamp"]),
 }
 
@@ -86,6 +92,8 @@ STORE_CASES = {
     "ingest_payloads": (tables.ingest_payloads, jobs_sql.INGEST_PAYLOADS, ["currency", "timestamp"]),
     "daily_forecast": (tables.daily_forecast, jobs_sql.DAILY_FORECAST, ["run_date", "currency", "date"]),
     "append_ingest": (tables.append_ingest, jobs_sql.APPEND_INGEST, None),
+    "daily_round": (tables.daily_round, jobs_sql.DAILY_ROUND, ["currency"]),
+    "repair_store": (tables.repair_store, repair_sql.REPAIRED_TICKS, ["currency", "timestamp"]),
 }
 
 
