@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from fxrates.llm import (
     decontamination,
+    divergence,
     embedding_dedup,
+    infilling,
     language_model,
     licenses,
     line_dedup,
     packing,
     quality,
     similarity_join,
+    substring_dedup,
     token_files,
     toxicity,
 )
@@ -88,3 +91,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
     scores = language_model.score_texts(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words lie in 13-word windows of earlier ones, and a digest of the rest."""
+    found = substring_dedup.remove_repeated_windows(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle cuts of every document, with digests of the example and of the text restored from it."""
+    found = infilling.restored_text(infilling.infilling_examples(_table(spark, tables_dir, "documents")))
+    digests = [F.sha2(F.col(c), 256).alias(f"{name}_sha256") for c, name in (("output", "output"), ("restored", "restored"))]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
