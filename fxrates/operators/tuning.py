@@ -20,20 +20,22 @@ WINDOWS = (1, 7, 30, 90, 365)
 SCORE_TOLERANCE = 1e-9
 
 
-def _line(days: int) -> Column:
-    """Line through the ticks of the ``days`` days up to the row's own, against days from it."""
+def _sums(days: int) -> list[Column]:
+    """Sums over the ticks of the ``days`` days up to the row's own."""
     frame = Window.partitionBy("currency").orderBy("x").rangeBetween(1 - days, 0)
-    total = lambda c: F.sum(c).over(frame)
-    n, x, y = total("n"), F.col("x"), total("sum_y")
+    sums = {"first": F.min("x"), "n": F.sum("n"), "x": F.sum("nx"), "xx": F.sum("nxx"), "y": F.sum("sum_y"), "xy": F.sum("xy")}
+    return [total.over(frame).alias(f"{name}_{days}") for name, total in sums.items()]
+
+
+def _line(days: int) -> Column:
+    """Line through those ticks, against days from the row's own."""
+    first, n, nx, nxx, y, xy = (F.col(f"{name}_{days}") for name in ("first", "n", "x", "xx", "y", "xy"))
     # Moved to the row's day, the sums stay small and keep their digits.
-    sx = total(F.col("n") * x) - x * n
-    sxx = total(F.col("n") * x * x) - 2 * x * total(F.col("n") * x) + x * x * n
-    sxy = total(x * F.col("sum_y")) - x * y
-    variance = sxx / n - (sx / n) * (sx / n)
-    slope = F.when(F.min("x").over(frame) == x, F.lit(0.0)).otherwise((sxy / n - (sx / n) * (y / n)) / variance)
-    return F.struct(
-        F.lit(days).alias("window_days"), slope.alias("slope"), (sx / n).alias("mean_x"), (y / n).alias("mean_y")
-    )
+    x = F.col("x")
+    mean_x, mean_y = (nx - x * n) / n, y / n
+    variance = (nxx - 2 * x * nx + x * x * n) / n - mean_x * mean_x
+    slope = F.when(first == x, F.lit(0.0)).otherwise(((xy - x * y) / n - mean_x * mean_y) / variance)
+    return F.struct(F.lit(days).alias("window_days"), slope.alias("slope"), mean_x.alias("mean_x"), mean_y.alias("mean_y"))
 
 
 def _forecast(line: str, lead: str) -> Column:
@@ -59,7 +61,9 @@ def tuned_forecast(
         F.count("*").alias("n"), F.sum("rate").alias("sum_y")
     )
     after = F.lead("x").over(Window.partitionBy("currency").orderBy("x"))
-    fitted = daily.select("currency", "x", after.alias("next_x"), F.array(*(_line(w) for w in sorted(windows))).alias("lines"))
+    products = {"nx": F.col("n") * F.col("x"), "nxx": F.col("n") * F.col("x") * F.col("x"), "xy": F.col("x") * F.col("sum_y")}
+    summed = daily.withColumns(products).select("currency", "x", after.alias("next_x"), *(c for w in windows for c in _sums(w)))
+    fitted = summed.select("currency", "x", "next_x", F.array(*(_line(w) for w in sorted(windows))).alias("lines"))
 
     at = F.array(*(F.lit((o - min(origins)).days) for o in origins)).cast("array<bigint>")
     current = F.filter(at, lambda o: (o >= F.col("x")) & (F.col("next_x").isNull() | (o < F.col("next_x"))))
