@@ -56,9 +56,17 @@ def _prefix(n: Column, percent: int) -> Column:
 
 
 def _filter_prefix(n: int, percent: int) -> int:
-    """A prefix longer by a quarter, of which a similar set holds at least that quarter."""
+    """How many elements of a set of ``n`` are looked up first: its prefix and a quarter more, or a quarter of the set."""
     prefix = n - (percent * n + 99) // 100 + 1
-    return prefix + (prefix + 3) // 4 - 1
+    return max(prefix + (prefix + 3) // 4 - 1, (n + 3) // 4)
+
+
+def _least_shared(n: Column, percent: int) -> Column:
+    """How many of those a similar set holds among its own at least; never less for a larger ``n``.
+
+    It lacks ``100 - percent`` % of the set at most.
+    """
+    return F.greatest(F.floor((_prefix(n, percent) + 3) / 4), F.ceil((percent - 75) * n / 100))
 
 
 def _sets(docs: DataFrame, k: int, percent: int | None) -> DataFrame:
@@ -94,7 +102,7 @@ def _may_link(sets: DataFrame, percent: int) -> DataFrame:
     each = each.select("doc_id", F.explode("shingles").alias("s")).join(shared.where("low <> high").select("s"), "s")
     counts = each.groupBy("doc_id").agg(F.count("*").alias("shared")).join(sets.drop("shingles"), "doc_id")
     smallest = F.ceil(percent * F.col("n_shingles") / 100)  # size of the smallest set similar to this one
-    enough = counts.where(F.col("shared") >= F.floor((_prefix(smallest, percent) + 3) / 4))
+    enough = counts.where(F.col("shared") >= _least_shared(smallest, percent))
     return enough.groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
 
 
