@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxrates.llm.licenses import ALPHANUMERIC
+from fxrates.llm.prefilter import may_match
 from fxrates.llm.storage import saved
 from fxrates.llm.text import Words, in_chunks, mix, split_words
 
@@ -93,7 +94,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = 20_000
     total = texts.count()
     texts = texts.withColumn("h", F.xxhash64("text"))
     place = F.pmod("h", F.lit(1_000_000)) / 1_000_000
-    positive = texts.join(marked.where("toxic = 1").select("doc_id"), "doc_id").where(place < fit_documents / max(toxic or 0, 1))
+    examples = marked.where("toxic = 1").select("doc_id")
+    positive = may_match(texts.where(place < fit_documents / max(toxic or 0, 1)), examples, "doc_id").join(examples, "doc_id")
     rest = texts.where(place < fit_documents / max(total, 1))
     sample = positive.withColumn("toxic", F.lit(True)).unionByName(rest.withColumn("toxic", F.lit(False)))
     sample = saved(sample.dropDuplicates(["h", "toxic"]).select("text", "toxic"), "examples")
