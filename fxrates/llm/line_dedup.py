@@ -51,20 +51,37 @@ def _line_windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     return text[first], first - base, last - base, least.view(np.int64), run(at[first], at[last + 1]).view(np.int64)
 
 
+#: Rows without ``doc_id`` come after all others.
+LAST_ID = 2**63 - 1
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as a struct, with its text and the two numbers that tell documents apart and order them.
+
+    An id alone does not do, as it may be repeated or missing.
+    """
+    text = F.col("text").cast("string")
+    return docs.select(
+        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("doc"), F.xxhash64(text).alias("hash"), text.alias("text"),
+        F.struct(*docs.columns).alias("row"),
+    )
+
+
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Windows that occur earlier, in a smaller ``doc_id`` or higher up: ``doc_id, first, last`` (line numbers)."""
+    """Windows that occur in an earlier document or higher up: ``doc, hash, first, last`` (line numbers) for :func:`_keyed` rows."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             text, *columns = _line_windows(batch["text"], min_words)
-            arrays = [batch["doc_id"].take(pa.array(text)), *map(pa.array, columns)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "first", "last", "fingerprint", "whole"])
+            keys = [batch[c].take(pa.array(text)) for c in ("doc", "hash")]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], names=["doc", "hash", "first", "last", "fingerprint", "whole"])
 
-    found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    found = saved(found.mapInArrow(windows, "doc_id bigint, first bigint, last bigint, fingerprint bigint, whole bigint"), "windows")
-    earliest = found.groupBy("fingerprint", "whole").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("times"))
+    schema = "doc bigint, hash bigint, first bigint, last bigint, fingerprint bigint, whole bigint"
+    found = saved(docs.select("doc", "hash", "text").mapInArrow(windows, schema), "windows")
+    place = F.struct("doc", "hash", "first")
+    earliest = found.groupBy("fingerprint", "whole").agg(F.min(place).alias("earliest"), F.count("*").alias("times"))
     later = found.join(earliest.where("times > 1"), ["fingerprint", "whole"])
-    return later.where(F.struct("doc_id", "first") > F.col("earliest")).select("doc_id", "first", "last")
+    return later.where(place > F.col("earliest")).select("doc", "hash", "first", "last")
 
 
 def _without(text: str, runs: list[dict]) -> tuple[str, int]:
@@ -84,17 +101,23 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Delete every run of lines of ``min_words`` words or more that occurs earlier in the corpus.
 
     Lines are equal when their words are, A-Z taken as a-z. Documents are taken
-    in ``doc_id`` order, which identifies them. Returns all rows and columns of
-    ``docs`` with the shortened ``text`` and ``removed_lines``; a document that
-    repeats earlier ones entirely keeps its row with an empty text. Null texts
-    stay null.
+    in ``doc_id`` order, those without one last; different texts with the same id
+    are documents of their own, and equal ones count as one, so that repeated rows
+    are treated alike. Returns all rows and columns of ``docs`` with the shortened
+    ``text`` and ``removed_lines``, which replaces a column of that name; a document
+    that repeats earlier ones entirely keeps its row with an empty text. Null texts
+    stay null, and an empty table gives none.
     """
-    runs = repeated_runs(docs, min_words).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
-    names = [c for c in docs.columns if c != "removed_lines"]
-    joined = docs.select(*names).join(runs, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    rows = _keyed(docs)
+    runs = repeated_runs(rows, min_words).groupBy("doc", "hash").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    joined = rows.join(runs, ["doc", "hash"], "left")
     shorten = F.udf(_without, "text string, removed int")
     # Only texts with repeated runs go through Python.
-    changed = joined.where("_runs is not null").withColumn("_new", shorten("text", "_runs"))
-    changed = changed.withColumn("text", F.col("_new.text")).withColumn("removed_lines", F.col("_new.removed"))
-    same = joined.where("_runs is null").withColumn("removed_lines", F.lit(0))
-    return changed.select(*names, "removed_lines").unionByName(same.select(*names, "removed_lines"))
+    changed = joined.where("runs is not null").withColumn("new", shorten("text", "runs"))
+    same = joined.where("runs is null").withColumn("new", F.struct(F.col("text"), F.lit(0).alias("removed")))
+
+    def result(part: DataFrame) -> DataFrame:
+        kept = [F.col("new.text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_lines"]
+        return part.select(*kept, F.col("new.removed").alias("removed_lines"))
+
+    return result(changed).unionByName(result(same))

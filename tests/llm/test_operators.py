@@ -78,6 +78,15 @@ def test_repeated_runs_go_and_the_first_stays(spark, docs, none):
     assert line_dedup.remove_repeated_lines(none).count() == 0
 
 
+def test_rows_with_repeated_or_missing_ids_lose_nothing_unrelated(spark):
+    passage, other = " ".join(WORDS[:60]), " ".join(WORDS[100:160])
+    texts = [(1, f"{passage}\nend"), (1, f"{other}\nend"), (2, passage), (None, f"{other}\nmore"), (None, "no copy"), (2, passage), (None, None)]
+    rows = spark.createDataFrame([(*t, "clash", n) for n, t in enumerate(texts)], "doc_id bigint, text string, _runs string, runs int")
+    found = {r.runs: (r.doc_id, r.text, r._runs, r.removed_lines) for r in line_dedup.remove_repeated_lines(rows).collect()}
+    changed = {2: ("", 1), 3: ("more", 1), 5: ("", 1)}
+    assert found == {n: (i, changed.get(n, (t, 0))[0], "clash", changed.get(n, (t, 0))[1]) for n, (i, t) in enumerate(texts)}
+
+
 def test_repeated_runs_go_to_their_last_line(spark):
     long, short, tail = " ".join(WORDS[:60]), " ".join(WORDS[60:100]), " ".join(WORDS[100:105])
     texts = [f"{long}\n{short}\n{tail}", f"{long}\n{short}\n{tail}", f"own\n{long}\n{short}\nend", f"{short}\n{tail}"]
