@@ -43,6 +43,12 @@ def _range(keys: np.ndarray, ranges: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
+def _by_range(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, list[slice]]:
+    """The ranges that hold any of ``keys``, which are in range order, and where."""
+    held, starts = np.unique(_range(keys, ranges), return_index=True)
+    return held, [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+
+
 def _numbers(raw: bytes, kind) -> np.ndarray:
     return np.frombuffer(raw, kind)
 
@@ -67,17 +73,17 @@ class Vocabulary:
         return np.where(self.keys[place] == tokens, place, len(self.keys))
 
 
-def _count(docs: DataFrame) -> DataFrame:
-    """Word counts in packed rows ``part, keys, counts``; a word has one row's part only."""
+def _count(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Word counts in packed rows ``part, keys, counts``, and the number of parts; those without words have no row."""
     ranges = max(1, math.ceil(docs.agg(F.sum(F.length("text"))).first()[0] or 0) // (8 * WORDS_PER_RANGE) + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
         def rows() -> pa.RecordBatch:
-            cut = np.searchsorted(_range(keys, ranges), np.arange(ranges + 1))
-            packed = [[x[a:b].tobytes() for a, b in zip(cut, cut[1:])] for x in (keys, counts.astype(np.uint32))]
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), *(pa.array(p, pa.binary()) for p in packed)], names=["part", "keys", "counts"])
+            held, places = _by_range(keys, ranges)
+            packed = [[x[at].tobytes() for at in places] for x in (keys, counts.astype(np.uint32))]
+            return pa.RecordBatch.from_arrays([pa.array(held), *(pa.array(p, pa.binary()) for p in packed)], names=["part", "keys", "counts"])
 
         for batch in in_chunks(batches):
             new, times = np.unique(_tokens(batch["text"])[0], return_counts=True)
@@ -94,7 +100,7 @@ def _count(docs: DataFrame) -> DataFrame:
         return pd.DataFrame({"part": rows["part"].iloc[:1], "keys": [keys.tobytes()], "counts": [counts.tobytes()]})
 
     kinds = "part bigint, keys binary, counts binary"
-    return saved(docs.select("text").mapInArrow(count, kinds).groupBy("part").applyInPandas(total, kinds), "word-counts")
+    return saved(docs.select("text").mapInArrow(count, kinds).groupBy("part").applyInPandas(total, kinds), "word-counts"), ranges
 
 
 def _vocabulary(counted: DataFrame) -> Vocabulary:
@@ -120,9 +126,8 @@ def _vocabulary(counted: DataFrame) -> Vocabulary:
     return Vocabulary(keys[order], n[order], tokens, distinct or 0)
 
 
-def _rare_sums(docs: DataFrame, counted: DataFrame, known: Vocabulary) -> DataFrame:
+def _rare_sums(docs: DataFrame, counted: DataFrame, ranges: int, known: Vocabulary) -> DataFrame:
     """Per text, over its words without own emissions: ``logs`` of their raised counts, and how many are ``seen``."""
-    ranges = counted.count()
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
@@ -137,9 +142,10 @@ def _rare_sums(docs: DataFrame, counted: DataFrame, known: Vocabulary) -> DataFr
             row, token = np.concatenate(rows), np.concatenate(tokens)
             order = np.argsort(_range(token, ranges), kind="stable")
             row, token = row[order].astype(np.uint32), token[order]
-            cut = np.searchsorted(_range(token, ranges), np.arange(ranges + 1))
-            columns = [pa.array(np.arange(ranges)), pa.array(np.full(ranges, block)), pa.array([ids.tobytes(), *[b""] * (ranges - 1)], pa.binary())]
-            columns += [pa.array([x[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()) for x in (row, token)]
+            # A block without such words still has to bring its ids.
+            held, places = _by_range(token, ranges) if len(token) else (np.zeros(1, np.int64), [slice(0, 0)])
+            columns = [pa.array(held), pa.array(np.full(len(held), block)), pa.array([ids.tobytes(), *[b""] * (len(held) - 1)], pa.binary())]
+            columns += [pa.array([x[at].tobytes() for at in places], pa.binary()) for x in (row, token)]
             yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "ids", "row", "token"])
 
     def look_up(uses: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
@@ -267,7 +273,7 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 3, start_documen
     ``score`` (by the model). A null text is its end token. ``doc_id`` identifies a row.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.coalesce("training", F.lit(False)).alias("training"))
-    counted = _count(docs.where("training"))
+    counted, ranges = _count(docs.where("training"))
     known = _vocabulary(counted)
     wide = np.uint16 if len(known.keys) < 2**16 else np.uint32
 
@@ -322,7 +328,7 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 3, start_documen
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)], names=["doc_id", "n_tokens", "rare", "own_logs", "chain"])
 
     scored = encoded.select("doc_id", "symbols").mapInArrow(score, "doc_id bigint, n_tokens bigint, rare bigint, own_logs double, chain double")
-    others, zero = _rare_sums(docs, counted, known), F.lit(0)
+    others, zero = _rare_sums(docs, counted, ranges, known), F.lit(0)
     return scored.join(others, "doc_id", "left").select(
         "doc_id",
         "n_tokens",

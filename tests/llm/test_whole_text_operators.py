@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from fxrates.llm import divergence, infilling, substring_dedup
+from fxrates.llm import divergence, infilling, language_model, substring_dedup
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, window string, repeated string, term string"
 
@@ -137,3 +138,19 @@ def test_divergence_is_exact_even_where_digests_collide(spark, monkeypatch, bits
     found = divergence.source_divergence(frame(spark, rows), min_docs=3, digest_bits=bits)
     assert sorted(map(tuple, found.collect())) == diverging(rows, 3)
     assert divergence.source_divergence(frame(spark, [])).count() == 0
+
+
+def test_single_word_scores_are_exact_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "WORDS_PER_RANGE", 50)
+    rows = [(n, t, n % 3 > 0) for n, (_, t) in enumerate(passages(11))]
+    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) + [None]
+    counts = Counter(w for _, t, training in rows if training for w in split(t))
+    total, distinct = sum(counts.values()), len(counts)
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, training boolean"))
+    found = {r.doc_id: r for r in found.collect()}
+    assert len(found) == len(rows)
+    for n, text, _ in rows:
+        words, r = split(text), found[n]
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
+        assert math.isclose(r.base_score, base, rel_tol=1e-9)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
