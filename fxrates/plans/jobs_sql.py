@@ -32,6 +32,13 @@ _AFTER = "WITH " + PAYLOAD_ENTRIES_CTE + _NEW_TICKS + USABLE_TICKS_CTE.replace(
 
 INGEST_PAYLOADS = _AFTER + ' SELECT currency, rate, "timestamp", date, seq FROM store_after'
 
+# The store as if the payloads received in March 2024 had never come.
+WITHDRAW_PAYLOADS = INGEST_PAYLOADS.replace(
+    "WHERE e.rate IS NOT NULL",
+    """WHERE e.rate IS NOT NULL AND NOT (
+    g.received_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND g.received_at < TIMESTAMPTZ '2024-04-01 00:00:00+00')""",
+)
+
 APPEND_INGEST = _AFTER + " SELECT * FROM all_versions"
 
 STREAM_DAILY_OHLC = _AFTER + """

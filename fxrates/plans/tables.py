@@ -21,6 +21,7 @@ from fxrates.plans import forecasting
 from fxrates.plans import ingest as ingest_jobs
 from fxrates.plans.rounds import daily_round as round_job
 from fxrates.plans.verification import verify_store as verification_job
+from fxrates.plans.withdrawal import withdraw_payloads as withdrawal_job
 from fxrates.sources import payloads as pl
 from fxrates.sources import store
 from fxrates.streaming import jobs as streams
@@ -28,6 +29,8 @@ from fxrates.workspace import new_work_dir
 
 DEFAULT_RUN_DATE = dt.date(2024, 6, 30)
 UNION_RUN_DATE = dt.date(2025, 1, 1)
+WITHDRAWN_FROM = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+WITHDRAWN_TO = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 BACKTEST_FIRST_ORIGIN = dt.date(2023, 1, 31)
 BACKTEST_LAST_ORIGIN = dt.date(2024, 11, 30)
 
@@ -518,3 +521,15 @@ def repair_store(spark: SparkSession, d: str) -> DataFrame:
     store.new_store(repair.repaired_ticks(ticks), f"{work}/ticks")
     repair.unusable_ticks(ticks).write.parquet(f"{work}/quarantine")
     return _tick_columns(store.read_ticks(spark, f"{work}/ticks"))
+
+
+def withdraw_payloads(spark: SparkSession, d: str) -> DataFrame:
+    """The current quotes of an append store after one month's deliveries were withdrawn and the forecasts renewed."""
+    work = new_work_dir(spark, "withdraw_payloads")
+    path = f"{work}/ticks"
+    store.append_ticks(_ticks(spark, d), path, "seed")
+    ingest_jobs.append_ingest(spark, _quotes(spark, d), path, f"{work}/raw", f"{work}/quarantine", "UTC")
+    withdrawal_job(
+        spark, path, f"{work}/raw", _seed_forecasts(spark, d, work), f"{work}/staging", WITHDRAWN_FROM, WITHDRAWN_TO
+    )
+    return _tick_columns(versions.dedupe_ticks(store.read_append_store(spark, path)))

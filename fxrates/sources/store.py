@@ -274,7 +274,25 @@ def _upsert(spark, new_ticks, store_path, own, before_write) -> list:
 
 def append_ticks(ticks: DataFrame, path: str, load: str) -> None:
     """Append ticks as load ``load``; writing the same load again replaces it."""
-    rows = ticks.select(*TICK_ORDER).withColumn("load", F.lit(load))
+    _write_loads(ticks.select(*TICK_ORDER).withColumn("load", F.lit(load)), path)
+
+
+def replace_loads(spark: SparkSession, rows: DataFrame, path: str, parts: list[tuple]) -> None:
+    """Replace the ``(date, load)`` partitions ``parts`` of an append store by their rows in ``rows``.
+
+    ``rows`` holds whole partitions and does not read the store itself; parts without rows are emptied.
+    """
+    held = {tuple(r) for r in rows.select("date", "load").distinct().collect()}
+    _write_loads(rows, path)
+    data_schema = StructType([f for f in APPEND_SCHEMA.fields if f.name not in ("date", "load")])
+    empty = spark.createDataFrame([], data_schema)
+    for day, load in parts:
+        if (day, load) not in held:
+            name = NULL_PARTITION if day is None else day.isoformat()
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/date={name}/load={load}")
+
+
+def _write_loads(rows: DataFrame, path: str) -> None:
     laid_out = rows.hint("rebalance", "date").sortWithinPartitions("date", "timestamp")
     (
         laid_out.write.option("compression", "snappy")

@@ -93,6 +93,7 @@ STORE_CASES = {
     "daily_forecast": (tables.daily_forecast, jobs_sql.DAILY_FORECAST, ["run_date", "currency", "date"]),
     "append_ingest": (tables.append_ingest, jobs_sql.APPEND_INGEST, None),
     "daily_round": (tables.daily_round, jobs_sql.DAILY_ROUND, ["currency"]),
+    "withdraw_payloads": (tables.withdraw_payloads, jobs_sql.WITHDRAW_PAYLOADS, ["currency", "timestamp"]),
     "repair_store": (tables.repair_store, repair_sql.REPAIRED_TICKS, ["currency", "timestamp"]),
 }
 
