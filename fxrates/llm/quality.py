@@ -22,8 +22,8 @@ from fxrates.llm.text import Words, in_chunks, mix, split_words
 #: Size of the hashed feature space.
 FEATURES = 1 << 12
 
-#: Expected rates of no vote, a junk vote and a prose vote on prose, and the weight of that belief.
-USUAL_VOTES, PRIOR_WEIGHT = np.array([0.05, 0.002, 0.948]), 5
+#: Expected rates of no vote, a junk vote and a prose vote on prose, and the number of documents that belief weighs.
+USUAL_VOTES, PRIOR_DOCUMENTS = np.array([0.05, 0.002, 0.948]), 1000
 
 _CLASSES = np.arange(256, dtype=np.uint8)
 _CLASSES[128:] = ord("a")
@@ -100,22 +100,29 @@ def _shapes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def vote_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of prose for each vote pattern, from how often the patterns occur.
 
-    Votes are taken as independent given the true class; every heuristic has its
-    own rate of each vote in either class. The heuristics are made to fire on
-    junk only, so a prior worth ``PRIOR_WEIGHT`` corpora holds their junk votes
-    on prose to few; without it, one kind of junk can pass for a habit of prose.
+    A text is prose or one of several kinds of junk, which start from one
+    heuristic each; with a single kind, the junk that differs from the rest would
+    pass for a habit of prose. Votes are taken as independent given the kind, and
+    every heuristic has its own rate of each vote in each, estimated from how it
+    agrees with the others. The heuristics are made to fire on junk only; that belief
+    weighs as much as ``PRIOR_DOCUMENTS`` documents, whatever the corpus holds.
     """
-    prose = np.where((patterns == 0).any(1), 0.1, 0.95)
+    heuristics = np.arange(patterns.shape[1])
+    fired = (patterns == 0) + 0.02
+    prose = np.where((patterns == 0).any(1), 0.1, 0.95)[:, None]
+    member = np.concatenate([prose, (1 - prose) * fired / fired.sum(1, keepdims=True)], 1)
+    prior = np.full((member.shape[1], 3), 0.1)
+    prior[0] = PRIOR_DOCUMENTS * USUAL_VOTES
     for _ in range(rounds):
-        share = []
-        for p, usual in ((prose, PRIOR_WEIGHT * counts.sum() * USUAL_VOTES), (1 - prose, np.full(3, 0.1))):
-            weight = counts * p
+        likely = []
+        for weight, usual in zip((counts[:, None] * member).T, prior):
             rates = np.stack([(weight[:, None] * (patterns == v)).sum(0) + usual[v + 1] for v in (-1, 0, 1)])
             rates /= rates.sum(0)
-            likely = np.log(rates)[patterns + 1, np.arange(patterns.shape[1])].sum(1)
-            share.append(likely + np.log(weight.sum() + 0.1))
-        prose = 1 / (1 + np.exp(np.clip(share[1] - share[0], -50, 50)))
-    return prose
+            likely.append(np.log(rates)[patterns + 1, heuristics].sum(1) + np.log(weight.sum() + 0.1))
+        likely = np.stack(likely, 1)
+        member = np.exp(likely - likely.max(1, keepdims=True))
+        member /= member.sum(1, keepdims=True)
+    return member[:, 0]
 
 
 @dataclass

@@ -148,6 +148,18 @@ def test_quality_tells_junk_from_prose_without_labels(spark, none):
     assert quality.score_quality(none, quality.fit_quality(none)).count() == 0
 
 
+def test_accuracies_of_heuristics_come_from_the_votes():
+    # The last heuristic's lone junk votes are slips while they are few, and a kind of junk once they are common.
+    patterns = np.array([[1, 1, 1, 1, 1], [0, 0, 1, 1, 1], [1, 1, 1, 0, 0], [1, 1, 1, 1, 0]])
+    few, many = (quality.vote_model(patterns, np.array([20_000, 1_000, 1_000, n])) for n in (5, 300))
+    assert few[3] > 0.7 and many[3] < 0.2
+    # The belief weighs the same number of documents in a corpus of any size.
+    larger = quality.vote_model(patterns, 100 * np.array([20_000, 1_000, 1_000, 5]))
+    assert larger[3] < few[3]
+    for prose in (few, many, larger):
+        assert prose[0] > 0.9 and max(prose[1:3]) < 0.1
+
+
 def test_copies_of_a_text_count_once_in_the_quality_fit(spark, monkeypatch):
     random, fitted = np.random.default_rng(5), []
     texts = [prose(80, random) for _ in range(200)]
