@@ -1,8 +1,10 @@
 """A hidden Markov language model over a corpus, and exact text likelihoods.
 
 Latent states emit words. Words with at least ``FREQUENT`` of all tokens have
-an emission probability of their own in every state; the others share one
-emission, divided among them by their corpus counts. Baum-Welch re-estimates
+an emission probability of their own in every state. The others fall by their
+hash into up to ``CLASSES`` classes, and each class has an emission that its words
+divide among them by their corpus counts, so the model's size is bounded while
+words of any count teach the states. Baum-Welch re-estimates
 the states from expected counts that the tasks sum over all training texts;
 the scaled forward recursion then gives each text's likelihood.
 """
@@ -25,7 +27,9 @@ from fxrates.llm.text import CHUNK_BYTES, in_chunks, split_words
 
 #: Least share of all tokens for a word with its own emissions; at most 1 / FREQUENT words have one.
 FREQUENT = 2e-5
-#: Added to every count, and to that of the one unseen word.
+#: Most classes of the other words; there are fewer while a class would hold under ``CLASS_WORDS`` of them.
+CLASSES, CLASS_WORDS = 1 << 14, 16
+#: Added to every count, and to that of one unseen word in each class.
 ADDED = 0.1
 #: The token after the last word of every text.
 END = np.uint64(0x0E0D)
@@ -53,24 +57,24 @@ def _numbers(raw: bytes, kind) -> np.ndarray:
     return np.frombuffer(raw, kind)
 
 
+def _class(tokens: np.ndarray, classes: int) -> np.ndarray:
+    return (tokens % np.uint64(classes)).astype(np.int64)
+
+
 @dataclass
 class Vocabulary:
-    """Counts over the training texts: of frequent words one by one, of the others together."""
+    """Counts over the training texts: of frequent words one by one, of the others by class."""
 
     keys: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
-
-    @property
-    def rare_mass(self) -> float:
-        rare = max(self.distinct - len(self.keys), 0)
-        return float(self.tokens - self.counts.sum() + ADDED * (rare + 1))
+    class_mass: np.ndarray  # raised counts of each class's words and of one unseen word
 
     def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        """Number of each frequent word; the number after the last for any other."""
+        """Number of each frequent word; for any other, that of its class, which comes after them."""
         place = np.minimum(np.searchsorted(self.keys, tokens), len(self.keys) - 1)
-        return np.where(self.keys[place] == tokens, place, len(self.keys))
+        return np.where(self.keys[place] == tokens, place, len(self.keys) + _class(tokens, len(self.class_mass)))
 
 
 def _count(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -111,19 +115,36 @@ def _vocabulary(counted: DataFrame) -> Vocabulary:
     tokens, distinct = counted.mapInPandas(sums, "tokens bigint, words bigint").agg(F.sum("tokens"), F.sum("words")).first()
     tokens = tokens or 0
 
+    def own(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return (counts >= max(2, FREQUENT * tokens)) | (keys == END)
+
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for k, c in zip(b["keys"], b["counts"]):
                 keys, counts = _numbers(k, np.uint64), _numbers(c, np.int64)
-                own = (counts >= max(2, FREQUENT * tokens)) | (keys == END)
-                yield pd.DataFrame({"key": keys[own].view(np.int64), "n": counts[own]})
+                chosen = own(keys, counts)
+                yield pd.DataFrame({"key": keys[chosen].view(np.int64), "n": counts[chosen]})
 
     table = counted.mapInPandas(frequent, "key bigint, n bigint").toPandas()
     keys, n = table["key"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
     if not len(keys):
         keys, n = np.array([END]), np.zeros(1, np.int64)
+    classes = min(CLASSES, max(1, ((distinct or 0) - len(keys)) // CLASS_WORDS))
+
+    def masses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mass = np.zeros(classes)
+        for b in batches:
+            for k, c in zip(b["keys"], b["counts"]):
+                keys, counts = _numbers(k, np.uint64), _numbers(c, np.int64)
+                rare = ~own(keys, counts)
+                mass += np.bincount(_class(keys[rare], classes), counts[rare] + ADDED, classes)
+        yield pd.DataFrame({"class": np.arange(classes), "mass": mass})
+
+    summed = counted.mapInPandas(masses, "class int, mass double").groupBy("class").agg(F.sum("mass").alias("mass")).toPandas()
+    mass = np.full(classes, ADDED)
+    mass[summed["class"]] += summed["mass"]
     order = np.argsort(keys)
-    return Vocabulary(keys[order], n[order], tokens, distinct or 0)
+    return Vocabulary(keys[order], n[order], tokens, distinct or 0, mass)
 
 
 def _rare_sums(docs: DataFrame, counted: DataFrame, ranges: int, known: Vocabulary) -> DataFrame:
@@ -135,7 +156,7 @@ def _rare_sums(docs: DataFrame, counted: DataFrame, ranges: int, known: Vocabula
             ids, rows, tokens, done = batch["doc_id"].to_numpy(), [], [], 0
             for part in in_chunks(iter([batch])):
                 words, offsets = _tokens(part["text"])
-                other = known.symbols(words) == len(known.keys)
+                other = known.symbols(words) >= len(known.keys)
                 rows.append(np.repeat(np.arange(done, done + len(part)), np.diff(offsets))[other])
                 tokens.append(words[other])
                 done += len(part)
@@ -275,7 +296,7 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 3, start_documen
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.coalesce("training", F.lit(False)).alias("training"))
     counted, ranges = _count(docs.where("training"))
     known = _vocabulary(counted)
-    wide = np.uint16 if len(known.keys) < 2**16 else np.uint32
+    wide = np.uint16 if len(known.keys) + len(known.class_mass) <= 2**16 else np.uint32
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
@@ -285,7 +306,7 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 3, start_documen
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["training"], pa.array(raw, pa.binary())], names=["doc_id", "training", "symbols"])
 
     encoded = saved(docs.mapInArrow(encode, "doc_id bigint, training boolean, symbols binary"), "symbols")
-    usual = np.append(known.counts + ADDED, known.rare_mass)
+    usual = np.append(known.counts + ADDED, known.class_mass)
     usual /= usual.sum()
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * start_documents / max(encoded.count(), 1)
     sample = encoded.where("training").where(part).select("symbols").toPandas()["symbols"]
@@ -316,15 +337,18 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 3, start_documen
         moves, *emitted = (_numbers(s, np.float64).reshape(-1, states) for s in sums)
         model = _update(moves, np.concatenate(emitted), usual)
 
-    logs = np.append(np.log10(known.counts + ADDED), 0.0)
-    all_mass, rare_mass = math.log10(known.tokens + ADDED * (known.distinct + 1)), math.log10(known.rare_mass)
+    # The counts of other words are looked up apart; their share of the class is the count over its mass.
+    logs = np.append(np.log10(known.counts + ADDED), np.zeros(len(known.class_mass)))
+    shares = np.append(np.zeros(len(known.counts)), -np.log10(known.class_mass))
+    all_mass = math.log10(known.tokens + ADDED * (known.distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             symbols, offsets = unpack(batch["symbols"])
             row = np.repeat(np.arange(len(batch)), np.diff(offsets))
-            rare = np.bincount(row, symbols == len(known.keys), len(batch)).astype(np.int64)
-            columns = [np.diff(offsets), rare, np.bincount(row, logs[symbols], len(batch)), model.log10(symbols, offsets)]
+            rare = np.bincount(row, symbols >= len(known.keys), len(batch)).astype(np.int64)
+            columns = [np.diff(offsets), rare, np.bincount(row, logs[symbols], len(batch))]
+            columns.append(model.log10(symbols, offsets) + np.bincount(row, shares[symbols], len(batch)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)], names=["doc_id", "n_tokens", "rare", "own_logs", "chain"])
 
     scored = encoded.select("doc_id", "symbols").mapInArrow(score, "doc_id bigint, n_tokens bigint, rare bigint, own_logs double, chain double")
@@ -335,5 +359,5 @@ def score_texts(docs: DataFrame, states: int = 8, rounds: int = 3, start_documen
         (F.col("n_tokens") - F.col("rare") + F.coalesce("seen", zero) - (0 if known.tokens else 1)).alias("n_known"),
         F.lit(known.tokens).cast("bigint").alias("train_tokens"),
         (F.col("own_logs") + F.coalesce("logs", zero) - F.col("n_tokens") * all_mass).alias("base_score"),
-        (F.col("chain") + F.coalesce("logs", zero) - F.col("rare") * rare_mass).alias("score"),
+        (F.col("chain") + F.coalesce("logs", zero)).alias("score"),
     )
