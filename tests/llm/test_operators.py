@@ -95,6 +95,31 @@ def test_repeated_runs_go_to_their_last_line(spark):
     assert found == {0: (texts[0], 0), 1: ("", 3), 2: ("own\nend", 2), 3: (texts[3], 0)}
 
 
+def test_removed_lines_are_those_of_a_search_for_repeated_runs(spark):
+    random = np.random.default_rng(8)
+    lines = [" ".join(WORDS[i] for i in random.integers(0, 400, n)) for n in random.integers(1, 9, 12)] + ["", "common", "common"]
+    texts = ["\n".join(lines[i] for i in random.integers(0, 15, n)) for n in random.integers(1, 14, 60)]
+    for i in range(3, 60, 4):  # a part of an earlier text, between lines of its own
+        part = texts[i - 3].split("\n")[random.integers(0, 3) :]
+        texts[i] = "\n".join([f"own {i}", *part, texts[i]])
+    filled = [[line for line in text.split("\n") if line] for text in texts]
+    runs = {}  # every run of lines that is long enough -> its first place
+    gone = [set() for _ in texts]
+    for d, own in enumerate(filled):
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                run = tuple(own[a:b])
+                if len(" ".join(run).split()) >= 20 and runs.setdefault(run, (d, a)) < (d, a):
+                    gone[d].update(range(a, b))
+    expected = {}
+    for d, text in enumerate(texts):
+        numbers = np.cumsum([line != "" for line in text.split("\n")]) - 1
+        expected[d] = "\n".join(line for line, n in zip(text.split("\n"), numbers) if not line or n not in gone[d]), len(gone[d])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(rows, min_words=20).collect()}
+    assert sum(map(len, gone)) > 50 and found == expected
+
+
 def test_benchmark_words_are_hit(spark, docs, none):
     items = spark.createDataFrame([(1, " ".join(WORDS[5:17])), (2, "the END"), (3, None), (4, "")], "item_id bigint, text string")
     rows = spark.createDataFrame([(1, "a. " + ", ".join(WORDS[5:16])), (2, " ".join(WORDS[5:14])), (3, "at The end!"), (4, None)], "doc_id bigint, text string")
