@@ -5,12 +5,14 @@ linked documents share some of their first shingles in any fixed order.
 
 1. Over all documents, in hash order: those whose first shingles are mostly
    their own cannot link with another text and drop out.
-2. The rest are ordered by rarity. Documents with the same size and the same
-   rare prefix form one group.
-3. Groups that share a prefix shingle, directly or through others, are compared
-   in one place: pairs of groups by size and prefix first, then their members
-   by whole sets. Large neighbourhoods are split into blocks, and every pair of
-   blocks is a task.
+2. Sets as similar as that also share a few shingles in a row, in hash order.
+   Documents with a common row form a neighbourhood. Those that only quote the
+   same passage hardly ever have one, so neighbourhoods are as large as the
+   groups of much the same text, not as the corpus.
+3. In each neighbourhood shingles are ordered by rarity. Documents with the same
+   size and the same rare prefix form one group; pairs of groups are compared by
+   size and prefix first, then their members by whole sets. Large neighbourhoods
+   are split into blocks, and every pair of blocks is a task.
 
 All texts and all shingles count; equal sets are compared once.
 """
@@ -35,6 +37,8 @@ BLOCK_SHINGLES = 2_000_000
 BLOCK_DOCUMENTS = 4_000
 #: Words of 64 bits in the broadcast filter of document ids, whatever the number of ids.
 FILTER_WORDS = 1 << 17
+#: Shingles in a row, in hash order, that bring documents into one neighbourhood; fewer in small sets.
+RUN = 4
 
 
 def shingles(words: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +119,37 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return near.drop("word", "bits").join(ids, "doc_id")
 
 
+def _run_length(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles in a row a set of ``n`` shares with any similar set that is no smaller, ``RUN`` at most.
+
+    At least ``percent`` % of ``n`` are common. The shingles that only one of the
+    sets has are few against these and cannot cut them all into shorter pieces.
+    """
+    common = -(-percent * n // 100)
+    return np.minimum(-(-percent * common // ((100 - percent) * common + percent)), RUN)
+
+
+def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
+    """``node, component`` for documents that share a row of shingles with others, directly or through them."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch["shingles"]
+            starts, values = held.offsets.to_numpy() - held.offsets[0].as_py(), held.flatten().to_numpy().view(np.uint64)
+            sizes = np.diff(starts)
+            # The partner may be the smaller one, whose run is the one to look for.
+            shortest, longest = _run_length(-(-percent * sizes // 100), percent), _run_length(sizes, percent)
+            for k in range(1, RUN + 1):
+                these = np.flatnonzero((shortest <= k) & (k <= longest))
+                found, at = shingles(values[gather(starts[these], sizes[these])], np.append(0, np.cumsum(sizes[these])), k)
+                ids = batch["doc_id"].take(pa.array(np.repeat(these, np.diff(at))))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(found.view(np.int64))], names=["doc_id", "run"])
+
+    each = sets.select("doc_id", "shingles").mapInArrow(runs, "doc_id bigint, run bigint")
+    shared = each.groupBy("run").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("high")).where("b <> high")
+    return connected_components(each.join(shared, "run").select(F.col("doc_id").alias("a"), "b"))
+
+
 def _compare(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect the similar documents of one task; a spanning forest of all its links."""
     rows = rows.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
@@ -168,26 +203,28 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     and ``component_id``, the smallest ``doc_id`` reachable over links. Texts
     with fewer than ``shingle_words`` words are one shingle; null texts and
     texts without words link with nothing. Equal texts always link.
+    Repeated rows count as one document and all come back. Ids must tell different
+    texts apart; a row without an id links only with equal texts. Other columns
+    are not used, and an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sets = saved(_sets(docs, shingle_words, percent), "first-shingles")
     full = _texts_of(docs, saved(_may_link(sets, percent), "candidates"))
     full = saved(_sets(full, shingle_words, None).select("doc_id", "n_shingles", "shingles"), "shingles")
 
+    around = _neighbourhoods(full, percent).select(F.col("node").alias("doc_id"), F.col("component").alias("around"))
+    near = saved(full.join(around, "doc_id"), "neighbourhoods")
+
     # Rarity order: shingles of one document only come first and match nothing.
-    each = full.select("doc_id", F.explode("shingles").alias("s"))
+    each = near.select("doc_id", F.explode("shingles").alias("s"))
     frequency = each.groupBy("s").agg(F.count("*").alias("docs")).where("docs > 1")
     rare = each.join(frequency, "s").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("docs", "s"))).alias("shared"))
-    rare = rare.join(full.select("doc_id", "n_shingles"), "doc_id")
+    rare = rare.join(near.select("doc_id", "n_shingles", "around"), "doc_id")
     left = _prefix(F.col("n_shingles"), percent) - (F.col("n_shingles") - F.size("shared"))
-    prefixed = rare.where(left > 0).select("doc_id", "n_shingles", F.slice("shared.s", F.lit(1), F.greatest(left, F.lit(0)).cast("int")).alias("prefix"))
+    prefix = F.slice("shared.s", F.lit(1), F.greatest(left, F.lit(0)).cast("int")).alias("prefix")
+    prefixed = rare.where(left > 0).select("doc_id", "n_shingles", "around", prefix)
     groups = prefixed.groupBy("n_shingles", "prefix").agg(F.min("doc_id").alias("group"))
     members = saved(prefixed.join(groups, ["n_shingles", "prefix"]), "groups")
-
-    touching = members.where("doc_id = group").select("group", F.explode("prefix").alias("s"))
-    meeting = touching.join(touching.groupBy("s").agg(F.min("group").alias("b")), "s").select(F.col("group").alias("a"), "b")
-    around = connected_components(meeting)
-    members = members.join(around, F.col("group") == F.col("node"), "left").withColumn("around", F.coalesce("component", "group"))
     blocks = members.groupBy("around").agg(
         F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"),
         F.count("*").alias("size"),
@@ -195,7 +232,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     placed = members.join(blocks.where("size > 1"), "around").withColumn("side", F.pmod(F.xxhash64("doc_id"), "blocks"))
     tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     links = (
-        tasks.join(full.select("doc_id", "shingles"), "doc_id")
+        tasks.join(near.select("doc_id", "shingles"), "doc_id")
         .groupBy("around", F.least("side", "other"), F.greatest("side", "other"))
         .applyInPandas(lambda rows: _compare(rows, percent), "a bigint, b bigint")
     )

@@ -68,6 +68,51 @@ def test_similar_documents(docs, none):
     assert similarity_join.similar_documents(none).count() == 0
 
 
+def similar_by_all_pairs(rows, k, percent):
+    """Set sizes and components from comparing every pair of texts."""
+    sets, component = {}, {}
+    for i, text in rows:
+        words = (text or "").lower().split()
+        sets[i] = {tuple(words[j : j + k]) for j in range(max(len(words) - k + 1, min(len(words), 1)))}
+        component[i] = i
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = {i: low if c == high else c for i, c in component.items()}
+    return {(i, len(sets[i]), c) for i, c in component.items()}
+
+
+@pytest.mark.parametrize(("k", "percent", "block"), [(5, 80, 4000), (3, 90, 4000), (1, 80, 8), (2, 50, 4000), (3, 100, 4000)])
+def test_similar_documents_are_those_of_all_pairs(spark, monkeypatch, k, percent, block):
+    """Texts of every size, changed in more and more places, and strangers that quote one passage."""
+    monkeypatch.setattr(similarity_join, "BLOCK_DOCUMENTS", block)
+    random = np.random.default_rng(k * percent)
+    quoted, texts = list(map(str, random.integers(0, 10**6, 12))), [None, "", "One", "one"]
+    for size in [2, 3, 4, 5, 6, 7, 9, 11, 14, 18, 19, 20, 25, 40, 60, 90, 150, 400]:
+        words = list(map(str, random.integers(0, 10**6, size)))
+        texts += [" ".join(words), " ".join(words + quoted)]
+        for _ in range(7):
+            at = random.integers(0, len(words) + 1)
+            words = words[:at] + [["x"], [], ["y", "z"]][random.integers(3)] + words[at + random.integers(2) :]
+            texts.append(" ".join(words))
+    rows = [(int(i), t) for i, t in zip(random.permutation(len(texts)), texts)]
+    docs = spark.createDataFrame(rows + rows[:40], "doc_id bigint, text string")
+    found = similarity_join.similar_documents(docs, k, percent).collect()
+    assert len(found) == len(rows) + 40
+    assert set(map(tuple, found)) == similar_by_all_pairs(rows, k, percent)
+
+
+def test_a_common_quotation_makes_no_neighbourhood(spark):
+    """Each text quotes the next one, so that a shared passage would chain all of them."""
+    random = np.random.default_rng(4)
+    parts = [list(range(at, at + 30)) for at in range(0, 30_000, 30)]
+    sets = [np.unique(similarity_join.mix(np.array(a + b[:6] + random.integers(10**6, 10**9, 150).tolist(), np.uint64))) for a, b in zip(parts, parts[1:])]
+    rows = [(i, len(x), x.view(np.int64).tolist()) for i, x in enumerate(sets)]
+    sets = spark.createDataFrame(rows, "doc_id bigint, n_shingles bigint, shingles array<bigint>")
+    assert similarity_join._neighbourhoods(sets, 80).count() < 20
+
+
 def test_repeated_runs_go_and_the_first_stays(spark, docs, none):
     passage, own = " ".join(WORDS[:60]), "only here"
     texts = [f"{own} 1\n{passage}\nend", f"{own} 2\n\n{passage.upper()}\nshort", "short", None]
