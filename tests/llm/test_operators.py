@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
 import zlib
 
 import numpy as np
@@ -174,6 +176,59 @@ def test_benchmark_words_are_hit(spark, docs, none):
     assert not decontamination.contaminated_words(docs, items.limit(0)).where("contaminated").count()
 
 
+def hits_by_search(text, items, window):
+    """Words, hit places and item ids of a text, from trying every window of every item at every place."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    words, hit, found = split(text), set(), set()
+    for item, content in items:
+        held = split(content)
+        n = min(len(held), window)
+        for passage in (held[i : i + n] for i in range(len(held) - n + 1) if n):
+            for at in range(len(words) - n + 1):
+                if words[at : at + n] == passage:
+                    hit |= set(range(at, at + n))
+                    found.add(str(item))
+    return len(words), sorted(hit), sorted(found)
+
+
+@pytest.mark.parametrize("shortest", [2, 10])
+def test_benchmark_hits_are_those_of_a_full_search(spark, shortest):
+    """Few different words, so that fingerprints recur everywhere; items shorter than a window in one of the cases."""
+    random = np.random.default_rng(shortest)
+    some = lambda n: [["la", "Los", "é", "4", "Éa"][i] for i in random.integers(0, 5, n)]
+    items = [(i, " ".join(some(n))) for i, n in enumerate([shortest, shortest + 3, 10, 11, 12, 15, 25, 40])] + [(98, "la " * 14), (99, None)]
+    rows = [(0, None), (1, "..."), (2, "LA-" * 30)]
+    for i in range(3, 50):
+        held = (items[i % 8][1]).split()
+        start = random.integers(0, len(held))
+        rows.append((i, "; ".join(some(random.integers(0, 12)) + held[start : start + random.integers(1, 30)] + some(random.integers(0, 12)))))
+    found = decontamination.contaminated_words(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    )
+    expected = {i: hits_by_search(text, items, 10) for i, text in rows}
+    assert sum(bool(hit) for _, hit, _ in expected.values()) > 10
+    for r in found.collect():
+        n, hit, ids = expected.pop(r.doc_id)
+        assert (r.n_words, r.hit_words, r.n_hit, r.contaminated, r.n_items) == (n, hit, len(hit), bool(hit), len(ids))
+        assert r.items_sha256 == hashlib.sha256(",".join(ids).encode()).hexdigest()
+    assert not expected
+
+
+def test_vector_links_are_nearly_all_of_those_between_all_pairs(spark):
+    random = np.random.default_rng(11)
+    centres = np.repeat(random.normal(size=(40, 24)), 8, axis=0)
+    vectors = (centres + random.normal(size=centres.shape) * random.uniform(0, 0.4, (len(centres), 1))).astype(np.float32)
+    vectors[5], vectors[13] = vectors[4], vectors[12] * 2
+    labels = random.integers(0, 2, len(vectors))
+    table = spark.createDataFrame([(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(vectors, labels))], "vec_id bigint, embedding array<float>, label int")
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    found = np.array([r.n_links for r in embedding_dedup.near_duplicates(table).orderBy("vec_id").collect()])
+    exact = linked.sum(1)
+    assert (found <= exact).all() and found.sum() >= 0.98 * exact.sum() > 100
+
+
 def test_vectors_link_by_cosine_within_a_label(spark):
     near = lambda angle: [math.cos(angle), math.sin(angle)]
     rows = [(1, near(0), 1), (2, near(0.1), 1), (3, near(0), 1), (4, near(0), 2), (5, near(1.5), 1), (6, [0.0, 0.0], 1), (7, None, 1), (8, near(0), None), (9, [1.0, float("nan")], 1), (10, [], 1), (11, [None, 1.0], 1)]
