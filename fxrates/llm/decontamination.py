@@ -58,6 +58,9 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     occurring window), ``items_sha256`` (their ids sorted as text and joined by
     commas), ``contaminated`` and ``hit_words``, the sorted positions of the hit
     words. Null texts have no words, and items without words match nothing.
+    ``doc_id`` identifies a document: rows that share one share their hits, and a
+    row without one has none, so number the rows first where ids are not unique.
+    Other columns are ignored, and an empty table gives no rows.
     """
     items = benchmark.select(F.col("item_id").cast("string"), split_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     windows = saved(

@@ -69,6 +69,8 @@ def near_duplicates(
     Returns per row ``vec_id, n_links, component_id`` (smallest reachable
     ``vec_id``) and ``kept`` (it is that one). A null label, and a vector that is
     null, empty, zero or holds a null or non-finite component, links with nothing.
+    Repeated rows are vectors of their own and link with each other. Other columns
+    are ignored, and an empty table gives no rows.
     """
     vectors = vectors.select(F.col("vec_id").cast("bigint"), "label", F.col("embedding").cast("array<double>"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

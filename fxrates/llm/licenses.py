@@ -96,6 +96,8 @@ def license_notices(docs: DataFrame, templates: Mapping[str, list[str]] | None =
     quotes. Returns ``doc_id, line`` (where the passage starts, counted without
     empty lines), ``license, dice``. Passages with fewer than two words, null and
     empty texts match nothing; of equally good templates the first by name counts.
+    Repeated rows are reported once each, whatever their ``doc_id``. Other columns
+    are ignored, and an empty table gives no rows.
     """
     templates = known_licenses() if templates is None else templates
     known = [Template.of(name, text) for name in sorted(templates) for text in templates[name]]

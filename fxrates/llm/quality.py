@@ -192,7 +192,8 @@ def score_quality(docs: DataFrame, model: Model, threshold: float = 0.25) -> Dat
     """All rows and columns of ``docs`` with ``quality`` (0 to 1) and ``kept`` (it reaches ``threshold``).
 
     The threshold rejects only what is clearly junk. Null and empty texts have
-    quality 0. Columns of these names in ``docs`` are replaced.
+    quality 0. Columns of these names in ``docs`` are replaced. Repeated rows are
+    scored alike, and an empty table gives none.
     """
     docs = docs.drop("quality", "kept").withColumn("text", F.col("text").cast("string"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

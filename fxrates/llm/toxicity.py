@@ -85,7 +85,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = 20_000
     by a hash of the text. The prior is the share of 1 among the labels. A
     feature counts when ``least_share`` of the toxic texts hold it (which bounds
     the features by the words of a text) and most texts that hold it are toxic.
-    Without any toxic text the model gives every text the prior.
+    Without any toxic text the model gives every text the prior. A label applies
+    to every row with its ``doc_id``, and copies of a text count once.
     """
     marked = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int")).where("toxic is not null").distinct()
     known, toxic = marked.agg(F.count("*"), F.sum("toxic")).first()
@@ -130,7 +131,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = 20_000
 
 
 def score_toxicity(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
-    """``doc_id, score`` and ``predicted`` (1 from ``threshold`` on) for every row; null texts count as empty."""
+    """``doc_id, score`` and ``predicted`` (1 from ``threshold`` on) for every row.
+
+    Null texts count as empty. Each row is scored by its own text, whatever its
+    ``doc_id``; other columns are ignored, and an empty table gives no rows.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):

@@ -355,3 +355,22 @@ def test_expected_counts_are_those_of_whole_sequences():
                 moves += model.moves * np.outer(ahead[t - 1], model.emissions[s] * back[t]) / total
     found = model.expected(symbols, offsets)
     assert np.allclose(found[0], moves) and np.allclose(found[1], emitted)
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    """Every row comes back with the result that the operators state for repeated and missing ids."""
+    held, other = " ".join(WORDS[:12]), " ".join(WORDS[50:60])
+    table = [(1, held, "a"), (1, held, "a"), (1, other, "b"), (None, held, "c"), (2, other, "d")]
+    docs = spark.createDataFrame(table, "doc_id bigint, text string, score string")
+    items = spark.createDataFrame([("x", held)], "item_id string, text string")
+    hits = decontamination.contaminated_words(docs, items).collect()
+    assert sorted(((r.doc_id, r.n_words, r.contaminated) for r in hits), key=str) == sorted(
+        [(1, 12, True), (1, 12, True), (1, 10, True), (None, 12, False), (2, 10, False)], key=str
+    )
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1)], "doc_id bigint, toxic int")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()
+    assert sorted((r.doc_id for r in scores), key=str) == [1, 1, 1, 2, None] and all(0 <= r.score <= 1 for r in scores)
+    vectors = spark.createDataFrame([(1, [1.0, 0.0], 1, "a"), (1, [1.0, 0.0], 1, "a"), (3, [0.0, 1.0], 1, "b")], "vec_id bigint, embedding array<float>, label int, keys string")
+    assert sorted(map(tuple, embedding_dedup.near_duplicates(vectors).collect())) == [(1, 1, 1, True), (1, 1, 1, True), (3, 0, 3, True)]
+    notice = spark.createDataFrame([(None, "Released under the MIT License"), (4, "Released under the MIT License")] * 2, "doc_id bigint, text string")
+    assert sorted((r.doc_id for r in licenses.license_notices(notice).collect()), key=str) == [4, 4, None, None]
