@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxrates.functions import is_finite
+from fxrates.functions import is_finite, utc_day
 
 KEY = ["currency", "timestamp"]
 TICK_COLUMNS = ["currency", "rate", "timestamp", "date", "seq"]
@@ -53,6 +53,18 @@ def usable_ticks(ticks: DataFrame, compacted: bool = False) -> DataFrame:
     )
 
 
+def versions_of(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The rows of ``ticks`` that are versions of one of ``quotes``; NULLs match nothing.
+
+    Rows from other UTC days than the quotes' own are dropped first, by a table
+    no longer than the calendar, so that few quotes never shuffle a whole store.
+    """
+    day = utc_day(F.col("timestamp"))
+    days = quotes.select(day.alias("_day")).distinct()
+    near = ticks.withColumn("_day", day).join(F.broadcast(days), "_day", "left_semi").drop("_day")
+    return near.join(quotes.select(*KEY).distinct(), KEY, "left_semi")
+
+
 def usable_ticks_of_days(ticks: DataFrame, days: list) -> DataFrame:
     """:func:`usable_ticks` filed under one of ``days``.
 
@@ -60,8 +72,7 @@ def usable_ticks_of_days(ticks: DataFrame, days: list) -> DataFrame:
     versions count wherever they are filed.
     """
     filed = F.col("date").isin(days)
-    quotes = ticks.where(filed).select(*KEY).distinct()
-    return usable_ticks(ticks.join(quotes, KEY, "left_semi")).where(filed)
+    return usable_ticks(versions_of(ticks, ticks.where(filed).select(*KEY))).where(filed)
 
 
 def drop_exact_repeats(ticks: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fxrates import schemas
 from fxrates.functions import on_days
-from fxrates.operators.versions import KEY, usable_ticks_of_days
+from fxrates.operators.versions import KEY, usable_ticks_of_days, versions_of
 from fxrates.plans.forecasting import run_forecasts, training_days
 from fxrates.sources.store import APPEND_SCHEMA, replace_loads, write_forecast
 from fxrates.workspace import remove_own
@@ -59,24 +59,28 @@ def withdraw_payloads(
     try:
         raw = spark.read.schema(RAW_SCHEMA).parquet(raw_path)
         period = (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))
-        recalled = raw.where(period).select("load", "seq").distinct()
+        raw.where(period).select("load", "seq").distinct().write.parquet(f"{own}/recalled")
+        recalled = spark.read.schema("load string, seq bigint").parquet(f"{own}/recalled")
         store = spark.read.schema(APPEND_SCHEMA).parquet(store_path)
-        store.join(recalled, ["load", "seq"], "left_semi").write.parquet(f"{own}/gone")
+        # Only the loads of withdrawn payloads are joined; the rest of the store is never shuffled for it.
+        in_load = F.col("load").isin([r[0] for r in recalled.select("load").distinct().collect()])
+        store.where(in_load).join(recalled, ["load", "seq"], "left_semi").write.parquet(f"{own}/gone")
         gone = spark.read.schema(store.schema).parquet(f"{own}/gone")
         parts = [tuple(r) for r in gone.select("date", "load").distinct().collect()]
         if not parts:
             return []
+        left = store.where(in_load).join(recalled, ["load", "seq"], "left_anti")
+        rest = store.where(~in_load).unionByName(left)
         # Quotes from payloads always have a currency and an instant.
-        marked = store.join(gone.select(*KEY).distinct(), KEY, "left_semi").join(
-            recalled.withColumn("found", F.lit(True)), ["load", "seq"], "left"
+        marked = gone.withColumn("recalled", F.lit(True)).unionByName(
+            versions_of(rest, gone.select(*KEY)).withColumn("recalled", F.lit(False))
         )
-        days = sorted(r[0] for r in changed_days(marked.withColumn("recalled", F.col("found").isNotNull())).collect())
-        rest = store.join(recalled, ["load", "seq"], "left_anti")
+        days = sorted(r[0] for r in changed_days(marked).collect())
         if days:
             usable = usable_ticks_of_days(rest, training_days(days, lookback_days))
             write_forecast(run_forecasts(usable, days, lookback_days), forecast_path)
         touched = on_days(F.col("date"), {d for d, _ in parts}) & F.col("load").isin({n for _, n in parts})
-        rest.where(touched).write.parquet(f"{own}/rest")
+        left.where(touched).write.parquet(f"{own}/rest")
         replace_loads(spark, spark.read.schema(store.schema).parquet(f"{own}/rest"), store_path, parts)
         return days
     finally:

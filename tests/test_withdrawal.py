@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from fxrates import schemas
+from fxrates.operators.versions import versions_of
 from fxrates.plans.ingest import append_ingest
 from fxrates.plans.withdrawal import withdraw_payloads
 from fxrates.sources.store import append_ticks, read_append_store, read_forecasts, write_forecast
@@ -12,6 +13,21 @@ from fxrates.sources.store import append_ticks, read_append_store, read_forecast
 DAY = dt.date(2024, 1, 1)
 
 
+def test_versions_of_few_quotes_leave_other_days_unshuffled(spark):
+    rows = [(n, "EUR", float(n), at(1 + n % 9, 5), DAY) for n in range(18)] + [(18, "EUR", 1.0, None, DAY), (19, None, 1.0, at(3, 5), DAY)]
+    ticks = spark.createDataFrame(rows, schemas.TICK)
+    quotes = ticks.where("seq in (2, 18, 19)").select("currency", "timestamp")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        found = versions_of(ticks, quotes)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.seq for r in found.collect()) == [2, 11]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin [_day")
+
+
 def at(day, hour=0):
     return dt.datetime(2024, 1, day, hour)
 
