@@ -16,7 +16,7 @@ def import_tick_history(spark: SparkSession, old_root: str, store_path: str, sta
     are numbered from 1 needs a negative ``seq_shift`` for later corrections to
     win. Returns the touched dates.
     """
-    return upsert_ticks(spark, read_quote_folders(spark, old_root, seq_shift), store_path, staging)
+    return upsert_ticks(spark, read_quote_folders(spark, old_root, seq_shift), store_path, staging, compacted=True)
 
 
 def import_forecast_history(spark: SparkSession, old_root: str, forecast_path: str) -> None:

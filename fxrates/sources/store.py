@@ -30,11 +30,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fxrates import schemas
 from fxrates.functions import on_days, utc_day
 from fxrates.operators.versions import dedupe_ticks
-from fxrates.workspace import path_exists, remove_own, rename
+from fxrates.workspace import path_exists, remove_own, rename, size_of
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: A second later than any timestamp (the year 10000).
 LAST_SECOND = 253_402_300_800
+#: Old datasets are read in parts of about this many bytes, some half a million ticks.
+PART_BYTES = 8_000_000
 #: The index of a tick store lies inside it, under a name that readers of the store skip.
 QUOTE_INDEX = "_quote_days"
 QUOTE_DAYS = "date date, quote_day int, first bigint, last bigint"
@@ -71,11 +73,15 @@ def read_quote_folders(spark: SparkSession, path: str, seq_shift: int = -LAST_SE
     seconds since 1970 plus ``seq_shift``; by default that lies below zero, and any
     payload that lands later wins. Where several datasets hold the same quote,
     the one with the latest date, then the greatest rate, counts. A missing path
-    raises.
+    raises. The quotes are resolved in as many parts as the history's size asks for,
+    since each part is sorted in memory.
     """
     columns = StructType([f for f in schemas.TICK.fields if f.name != "seq"])
     rows = spark.read.schema(columns).option("recursiveFileLookup", "true").parquet(path)
-    last = rows.groupBy("currency", "timestamp").agg(F.max(F.struct("date", "rate")).alias("last"))
+    parts = 1 + size_of(spark, path) // PART_BYTES
+    last = rows.repartition(parts, "currency", "timestamp").groupBy("currency", "timestamp").agg(
+        F.max(F.struct("date", "rate")).alias("last")
+    )
     return last.select(
         (F.unix_seconds("timestamp") + seq_shift).alias("seq"), "currency", "last.rate", "timestamp", "last.date"
     )
@@ -196,6 +202,7 @@ def upsert_ticks(
     store_path: str,
     staging: str,
     before_write: Callable[[list], None] | None = None,
+    compacted: bool = False,
 ) -> list:
     """Merge new ticks into a store keeping the highest seq per (currency, timestamp).
 
@@ -208,7 +215,8 @@ def upsert_ticks(
     touched dates: those of the new ticks and of the stored rows they
     replaced. ``before_write(touched)`` runs before the store changes, so a
     caller can record which days a batch touches before that information is
-    overwritten.
+    overwritten. ``compacted=True`` declares that ``new_ticks`` already holds one
+    version per quote.
 
     A quote may be filed under any day. The store's index (:func:`quote_days`)
     tells which filed days hold quotes of the batch's time ranges, and only
@@ -217,15 +225,20 @@ def upsert_ticks(
     """
     own = f"{staging.rstrip('/')}/upsert-{uuid.uuid4().hex}"
     try:
-        return _upsert(spark, new_ticks, store_path, own, before_write)
+        return _upsert(spark, new_ticks, store_path, own, before_write, compacted)
     finally:
         remove_own(spark, own)
 
 
-def _upsert(spark, new_ticks, store_path, own, before_write) -> list:
+def _stage(ticks: DataFrame, path: str) -> None:
+    """Write ticks for this run only, as small as they get."""
+    ticks.select(*TICK_ORDER).write.option("compression", "zstd").mode("overwrite").parquet(path)
+
+
+def _upsert(spark, new_ticks, store_path, own, before_write, compacted) -> list:
     batch_path = f"{own}/batch"
     merged_path = f"{own}/merged"
-    dedupe_ticks(new_ticks).select(*TICK_ORDER).write.mode("overwrite").parquet(batch_path)
+    _stage(new_ticks if compacted else dedupe_ticks(new_ticks), batch_path)
     batch = read_ticks(spark, batch_path)
     batch_days = set(_days(batch))
     if not path_exists(spark, store_path):
@@ -256,7 +269,7 @@ def _upsert(spark, new_ticks, store_path, own, before_write) -> list:
     )
     rewrite = batch_days | set(stored_days)
     merged = dedupe_ticks(store.where(on_days(F.col("date"), rewrite)).unionByName(batch))
-    merged.select(*TICK_ORDER).write.mode("overwrite").parquet(merged_path)
+    _stage(merged, merged_path)
     merged = read_ticks(spark, merged_path)
     kept_days = set(_days(merged))
     if before_write is not None:

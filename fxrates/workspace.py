@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below a path or pattern."""
+    fs, hpath = _fs_and_path(spark, path)
+    return sum(fs.getContentSummary(found.getPath()).getLength() for found in fs.globStatus(hpath) or [])
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a finished folder to its final place in one step."""
     fs, hpath = _fs_and_path(spark, source)

@@ -65,3 +65,15 @@ def test_quote_folders_become_a_store(spark, scratch):
     assert ticks.where("seq >= 0").count() == 0
     forecast = forecast_rates(usable_ticks(ticks, compacted=True)).collect()
     assert len(forecast) == 30 and all(r.forecasted_rate == 15.0 for r in forecast)
+
+
+def test_large_histories_are_resolved_in_more_parts(spark, scratch, monkeypatch):
+    row = ("IDR", 1.0, dt.datetime(2024, 1, 2, 9), dt.date(2024, 1, 2))
+    later = (*row[:3], dt.date(2024, 1, 3))
+    quotes = spark.createDataFrame([row, (row[0], 2.0, *row[2:]), later], "currency string, rate double, timestamp timestamp, date date")
+    quotes.write.parquet(f"{scratch}/quotes/2024-01-02/09-00-00.parquet")
+    few = read_quote_folders(spark, f"{scratch}/quotes")
+    monkeypatch.setattr("fxrates.sources.store.PART_BYTES", 100)
+    many = read_quote_folders(spark, f"{scratch}/quotes")
+    assert few.rdd.getNumPartitions() == 1 and many.rdd.getNumPartitions() > 10
+    assert [(r.rate, r.date.day) for r in many.collect()] == [(r.rate, r.date.day) for r in few.collect()] == [(1.0, 3)]
