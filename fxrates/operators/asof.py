@@ -37,7 +37,9 @@ def latest_at_or_before(
     (currency, UTC hour); both the in-hour answer and each hour's last tick
     come from that window, so the ticks are read once.
     """
-    ids = list(dict.fromkeys([*key, "currency"]))
+    # The instant goes through the window as ``_t`` alone: a column that only events
+    # have would keep the two uses of the window from sharing one shuffle.
+    ids = [c for c in dict.fromkeys([*key, "currency"]) if c != at]
     ev = events.withColumn("_hour", utc_hour(F.col(at)))
     ev_rows = ev.select(*ids, F.col(at).alias("_t"), "_hour", F.lit(1).alias("_kind"))
     for c in ids:
@@ -67,7 +69,8 @@ def latest_at_or_before(
         F.last(tick_rate, ignorenulls=True).over(upto).alias("_in_rate"),
         F.max(tick_t).over(hour).alias("_last_ts"),
     )
-    same_hour = win.where(F.col("_kind") == 1).drop("_kind", "_t")
+    same_hour = win.where(F.col("_kind") == 1).drop("_kind", "_last_ts")
+    same_hour = same_hour.withColumnRenamed("_t", at) if at in key else same_hour.drop("_t")
     summaries = win.where((F.col("_kind") == 0) & (F.col("_t") == F.col("_last_ts"))).select(
         "currency", "_hour", F.col("_t").alias("last_ts"), F.col("_in_rate").alias("last_rate"),
         F.lit(1).alias("_k"),
@@ -83,7 +86,7 @@ def latest_at_or_before(
         F.last("last_ts", ignorenulls=True).over(along).alias("_out_ts"),
         F.last("last_rate", ignorenulls=True).over(along).alias("_out_rate"),
     ).where(F.col("_k") == 0).drop("_k")
-    joined = ev.join(same_hour.drop("_last_ts"), [*ids, "_hour"]).join(
+    joined = ev.join(same_hour, list(dict.fromkeys([*key, "currency", "_hour"]))).join(
         earlier, ["currency", "_hour"], "left"
     )
     stored_at = F.coalesce("_in_ts", "_out_ts")

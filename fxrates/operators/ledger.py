@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from fxrates.operators.asof import latest_at_or_before, with_latest
 
 
+def in_ledger_currencies(ticks: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Only the ticks of currencies that the ledger has; its few codes are broadcast."""
+    return ticks.join(F.broadcast(ledger.select("currency").distinct()), "currency", "left_semi")
+
+
 def _priced(usable: DataFrame) -> DataFrame:
     """Ticks that can price an entry: a zero rate cannot."""
     return usable.where(F.col("rate") != 0).select("currency", "timestamp", "rate")
@@ -41,7 +46,8 @@ def restate_ledger(ledger: DataFrame, before: DataFrame, after: DataFrame) -> Da
     keys = ledger.where("currency is not null and booked_at is not null").select("currency", "booked_at").distinct()
 
     def rates(ticks: DataFrame, name: str) -> DataFrame:
-        found = latest_at_or_before(keys, _priced(ticks), "booked_at", ["booked_at"])
+        priced = in_ledger_currencies(_priced(ticks), ledger)
+        found = latest_at_or_before(keys, priced, "booked_at", ["booked_at"])
         return found.select(
             "currency", "booked_at", F.col("stored_rate").alias(f"{name}_rate"), F.col("stored_at").alias(f"{name}_rate_at")
         )

@@ -252,8 +252,10 @@ def _upsert(spark, new_ticks, store_path, own, before_write, compacted) -> list:
     index.coalesce(1).write.parquet(f"{own}/index")
     index = spark.read.schema(QUOTE_DAYS).parquet(f"{own}/index")
     store = read_ticks(spark, store_path)
+    # The batch's own days are rewritten anyway, so only other days are searched for its quotes.
+    elsewhere = set(days_holding(index, quote_days(batch))) - batch_days
     matches = (
-        store.where(on_days(F.col("date"), days_holding(index, quote_days(batch))))
+        store.where(on_days(F.col("date"), elsewhere))
         .select("currency", "timestamp", "date", F.col("seq").alias("old_seq"))
         .join(
             batch.select(F.col("currency").alias("code"), F.col("timestamp").alias("instant"), F.col("seq").alias("new_seq")),

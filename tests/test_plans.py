@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from fxrates.operators.ledger import convert_ledger
 from fxrates.operators.trend import forecast_rates
 from fxrates.operators.versions import usable_ticks
-from fxrates.sources.store import compact_store, read_quote_folders, read_ticks
+from fxrates.sources.store import compact_store, read_quote_folders, read_table, read_ticks
 from fxrates.plans import tables
 from tests.conftest import data_dir
 
@@ -77,3 +78,13 @@ def test_large_histories_are_resolved_in_more_parts(spark, scratch, monkeypatch)
     many = read_quote_folders(spark, f"{scratch}/quotes")
     assert few.rdd.getNumPartitions() == 1 and many.rdd.getNumPartitions() > 10
     assert [(r.rate, r.date.day) for r in many.collect()] == [(r.rate, r.date.day) for r in few.collect()] == [(1.0, 3)]
+
+
+def test_ledger_lookup_shuffles_the_ticks_once(spark):
+    ticks = usable_ticks(read_table(spark, data_dir("sf0.001"), "rate_ticks"), compacted=True)
+    booked = [(1, dt.datetime(2024, 1, 2), "EUR", 1.0), (2, dt.datetime(2024, 3, 2), "IDR", 1.0)]
+    entries = spark.createDataFrame(booked, "event_id bigint, booked_at timestamp, currency string, amount double")
+    found = convert_ledger(entries, ticks)
+    assert all(r.rate > 0 for r in found.collect())
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
